@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from termlake.columns import q
 
 SCHOOL_ZONE = "US/Eastern"
-_HOUR = F.expr("INTERVAL 1 HOUR")
 
 
 def _utc_wall(wall: Column, tz: str) -> Column:
     # Spark resolves a repeated hour to its first (daylight) instant. Shifting by an hour,
     # converting and shifting back gives the standard-time reading there and agrees
     # everywhere else, including inside the skipped hour.
+    hour = F.make_dt_interval(F.lit(0), F.lit(1))
     direct = F.convert_timezone(F.lit(tz), F.lit("UTC"), wall)
-    shifted = F.convert_timezone(F.lit(tz), F.lit("UTC"), wall + _HOUR) - _HOUR
+    shifted = F.convert_timezone(F.lit(tz), F.lit("UTC"), wall + hour) - hour
     return F.greatest(direct, shifted)
 
 

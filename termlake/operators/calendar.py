@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlake.functions.terms import term_labels, term_sort_key
-from termlake.functions.zones import SCHOOL_ZONE, wall_literal, wall_to_instant
+from termlake.functions.zones import SCHOOL_ZONE, utc_date, wall_literal, wall_to_instant
 
 CALENDAR_COLUMNS = (
     "ACADEMIC_YEAR",
@@ -147,3 +147,35 @@ def utc_terms(terms: DataFrame, tz: str = SCHOOL_ZONE) -> DataFrame:
 
 def as_of_wall(as_of: str | dt.datetime) -> Column:
     return wall_literal(as_of)
+
+
+def term_days(terms: DataFrame, tz: str = SCHOOL_ZONE) -> DataFrame:
+    """One row per UTC day touched by a term: the day's candidate terms, first-ending first.
+
+    The term table is fixed and small (a few terms a year), so this lookup is too; it lets
+    a large table find its term with an equality join on the day instead of a range join.
+    """
+    t = utc_terms(terms, tz)
+    days = F.sequence(utc_date(F.col("start_utc")), utc_date(F.col("end_utc")))
+    cand = F.struct(
+        F.col("end_utc"), F.col("yearterm_sort"), F.col("start_utc"), F.col("term_tag"), F.col("yearterm")
+    )
+    return (
+        t.select(F.explode(days).alias("_day"), cand.alias("_t"))
+        .groupBy("_day")
+        .agg(F.array_sort(F.collect_list("_t")).alias("_terms"))
+    )
+
+
+def tag_terms(
+    df: DataFrame, ts: Column, terms: DataFrame, out: str = "term_tag", tz: str = SCHOOL_ZONE
+) -> DataFrame:
+    """Add ``out``: the tag of the term whose UTC bounds contain instant ``ts`` (bounds
+    inclusive); if several do, the one ending first, then the smaller sort code."""
+    lookup = F.broadcast(term_days(terms, tz))
+    with_day = df.withColumn("_ts", ts).withColumn("_tsday", utc_date(F.col("_ts")))
+    joined = with_day.join(lookup, F.col("_tsday") == F.col("_day"), "left")
+    hits = F.filter(
+        F.col("_terms"), lambda t: (t["start_utc"] <= F.col("_ts")) & (F.col("_ts") <= t["end_utc"])
+    )
+    return joined.withColumn(out, F.get(hits, 0)["term_tag"]).drop("_ts", "_tsday", "_day", "_terms")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.columns import ACTION, BATCH, EXPORT_FILE, KEY, LANDING_COLUMNS, LINE, TS, q
+from termlake.operators.ordered import with_position
 
 SOURCE = "_source"
 _ORDER_TAG = "_order_tag"
@@ -104,11 +105,24 @@ def _arrival_tiebreak(df: DataFrame) -> list[Column]:
     return order
 
 
-def with_arrival(df: DataFrame) -> DataFrame:
-    """Add the arrival tie-break of a landed table: its batch or export file, and line."""
-    tag = q(BATCH) if BATCH in df.columns else (q(EXPORT_FILE) if EXPORT_FILE in df.columns else F.lit(None))
+def with_arrival(df: DataFrame, is_change: bool) -> DataFrame:
+    """Add the arrival tie-break of a landed table: change or not, batch or file, line.
+
+    A row that carries a batch name counts as a change even on the base side, so a
+    current table that kept its landing columns merges again exactly like the feed it
+    came from.
+    """
+    batch = q(BATCH) if BATCH in df.columns else F.lit(None).cast("string")
+    export = q(EXPORT_FILE) if EXPORT_FILE in df.columns else F.lit(None).cast("string")
     line = q(LINE) if LINE in df.columns else F.lit(None)
-    return df.withColumn(_ORDER_TAG, tag.cast("string")).withColumn(_ORDER_LINE, line.cast("bigint"))
+    source = F.lit(1) if is_change else F.when(batch.isNotNull(), 1).otherwise(0)
+    return df.withColumns(
+        {
+            SOURCE: source,
+            _ORDER_TAG: F.coalesce(batch, export).cast("string"),
+            _ORDER_LINE: line.cast("bigint"),
+        }
+    )
 
 
 def merge_ranked(
@@ -119,7 +133,7 @@ def merge_ranked(
     tiebreak: Sequence[Column] = (),
 ) -> DataFrame:
     """Union base and changes and keep the winner per key, with landing columns kept."""
-    u = union_changes(with_arrival(base), with_arrival(changes))
+    u = union_changes(with_arrival(base, False), with_arrival(changes, True), source=None)
     order = list(tiebreak) + _arrival_tiebreak(u)
     keys = key_columns(u.drop(SOURCE, _ORDER_TAG, _ORDER_LINE), keys, key_match)
     return latest_per_key(u, keys, TS, order)
@@ -192,34 +206,9 @@ def sort_by_key(df: DataFrame, keys: Sequence[str] | None = None, position: str
     """
     keys = key_columns(df, keys)
     order = [q(k).asc_nulls_last() for k in keys] + [q(TS).asc_nulls_last()]
-    ordered = df.orderBy(*order)
     if not position:
-        return ordered
-    return with_position(ordered, order, position)
-
-
-def with_position(ordered: DataFrame, order: Sequence[Column], position: str) -> DataFrame:
-    """Add a 1-based global position to a sorted DataFrame, without one-task windows.
-
-    The sorted rows are checkpointed with their partition and in-partition index, so both
-    passes see the same partitioning; partition offsets are a running sum over one small
-    row per partition.
-    """
-    cols = ordered.columns
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    return (
-        tagged.join(F.broadcast(offsets), "_pid")
-        .select(*[q(c) for c in cols], (F.col("_off") + local + 1).cast("bigint").alias(position))
-        .orderBy(*order)
-    )
+        return df.orderBy(*order)
+    return with_position(df, order, position)
 
 
 def live_rows(merged: DataFrame) -> DataFrame:
@@ -230,3 +219,32 @@ def live_rows(merged: DataFrame) -> DataFrame:
 def deleted_rows(merged: DataFrame) -> DataFrame:
     """Merged rows whose winner is a delete."""
     return merged.where(q(ACTION) == "D")
+
+
+def state_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Records whose winning row differs between two merged states (nulls equal).
+
+    ``change`` is ``inserted`` (absent or deleted before, live after), ``deleted`` (live
+    before, a delete after) or ``updated``; ``ts1``/``ts2`` are the winners' change times.
+    Both states have one row per key, so the full join is one-to-one.
+    """
+    keys = key_columns(before, keys)
+    values = [c for c in before.columns if c not in keys]
+    a = before.select(*[q(k) for k in keys], F.struct(*[q(c) for c in values]).alias("_a"))
+    b = after.select(*[q(k) for k in keys], F.struct(*[q(c) for c in values]).alias("_b"))
+    j = a.join(b, keys, "full")
+    dead_a = F.coalesce(F.col("_a")[ACTION] == "D", F.lit(False))
+    dead_b = F.coalesce(F.col("_b")[ACTION] == "D", F.lit(False))
+    live_a = F.col("_a").isNotNull() & ~dead_a
+    live_b = F.col("_b").isNotNull() & ~dead_b
+    change = (
+        F.when(~live_a & live_b, F.lit("inserted"))
+        .when(live_a & F.col("_b").isNotNull() & dead_b, F.lit("deleted"))
+        .otherwise(F.lit("updated"))
+    )
+    return j.where(~F.col("_a").eqNullSafe(F.col("_b"))).select(
+        *[q(k) for k in keys],
+        change.alias("change"),
+        F.col("_a")[TS].alias("ts1"),
+        F.col("_b")[TS].alias("ts2"),
+    )

@@ -280,3 +280,44 @@ def empty_typed(spark: SparkSession, columns: list[ColumnSpec], with_action: boo
     if with_action:
         fields.append(f"`{ACTION}` string")
     return spark.createDataFrame([], ", ".join(fields))
+
+
+def batch_schema_versions(batches: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The schema version in force for each (table, batch, landed): the version of that
+    table fetched last at or before the landing, else its lowest version."""
+    versions = schemas.select("table_name", "version", "fetched_at")
+    cand = batches.join(F.broadcast(versions), "table_name")
+    fits = F.col("fetched_at") <= F.col("landed")
+    return cand.groupBy("table_name", "batch").agg(
+        F.coalesce(
+            F.max_by(F.when(fits, F.col("version")), F.when(fits, F.col("fetched_at"))),
+            F.min("version"),
+        ).alias("schema_version")
+    )
+
+
+def absent_columns(raw: DataFrame, table_name: str, declared: DataFrame, versions: DataFrame) -> DataFrame:
+    """Declared value columns that are null (absent) in every row of a batch.
+
+    ``declared`` lists (table_name, version, column_name) and ``versions`` maps each batch
+    to its schema version. A column the landing table lacks counts as absent everywhere.
+    """
+    names = [r for r in declared.where(F.col("table_name") == table_name).select("column_name").distinct().toLocalIterator()]
+    cols = sorted({r["column_name"] for r in names})
+    present = set(raw.columns)
+    counts = raw.groupBy("batch").agg(
+        *[
+            (F.count(q(c)) if c in present else F.lit(0).cast("bigint")).alias(c)
+            for c in cols
+        ]
+    )
+    long = counts.unpivot(["batch"], cols, "column_name", "_n").where(F.col("_n") == 0)
+    return (
+        long.withColumn("table_name", F.lit(table_name))
+        .join(versions, ["table_name", "batch"])
+        .join(
+            F.broadcast(declared.withColumnRenamed("version", "schema_version")),
+            ["table_name", "schema_version", "column_name"],
+        )
+        .select("table_name", "batch", "column_name", "schema_version")
+    )

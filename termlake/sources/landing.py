@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlake.columns import BATCH, EXPORT_FILE, LINE
+from termlake.columns import ACTION, BATCH, EXPORT_FILE, KEY, LINE, TS, q
+from termlake.functions.nulls import null_if_token
+from termlake.functions.parsing import parse_timestamp
 from termlake.operators.schema import ColumnSpec, apply_schema, latest_schema
 
 # Replicated tables and the prefix of their landing tables.
@@ -23,6 +25,12 @@ REPLICATED = {
     "course_sections": "section",
     "enrollments": "enrollment",
 }
+TABLE_NAMES = tuple(REPLICATED)
+
+
+def instant_of(cell):
+    """The instant of a raw ``meta_ts``-style cell; null for null tokens and bad text."""
+    return parse_timestamp(null_if_token(cell))[0]
 
 
 @dataclass
@@ -64,5 +72,46 @@ class Landing:
         )
 
 
+    def change_events(self, table_name: str) -> DataFrame:
+        """Narrow view of the change feed: table, key, arrival, change time, delete flag.
+
+        ``meta_ts`` is the parsed instant; ``ts_cell`` keeps the raw text.
+        """
+        raw = self.changes_raw(table_name)
+        return raw.select(
+            F.lit(table_name).alias("table_name"),
+            q(KEY).alias(KEY),
+            q(BATCH).alias(BATCH),
+            q(LINE).alias(LINE),
+            instant_of(q(TS)).alias(TS),
+            q(TS).alias("ts_cell"),
+            F.coalesce(q(ACTION) == "D", F.lit(False)).alias("is_delete"),
+        )
+
+    def snapshot_events(self, table_name: str) -> DataFrame:
+        """Narrow view of the snapshot: table, key, export file, line and change time."""
+        raw = self.snapshot_raw(table_name)
+        return raw.select(
+            F.lit(table_name).alias("table_name"),
+            q(KEY).alias(KEY),
+            q(EXPORT_FILE).alias(EXPORT_FILE),
+            q(LINE).alias(LINE),
+            instant_of(q(TS)).alias(TS),
+        )
+
+    def all_change_events(self) -> DataFrame:
+        return _union_all([self.change_events(t) for t in TABLE_NAMES])
+
+    def all_snapshot_events(self) -> DataFrame:
+        return _union_all([self.snapshot_events(t) for t in TABLE_NAMES])
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def table_label(df: DataFrame, table_name: str) -> DataFrame:
     return df.withColumn("table_name", F.lit(table_name))
