@@ -35,10 +35,15 @@ def batch_landings(changes: DataFrame) -> DataFrame:
     )
 
 
-def batch_audit(changes: DataFrame) -> DataFrame:
+def batch_audit(changes: DataFrame, landings: DataFrame | None = None) -> DataFrame:
     """Per (table, batch): landing time, rows, distinct rows, keys, deletes, null change
-    times and rows older than the previous batch's landing."""
-    landings = batch_landings(changes)
+    times and rows older than the previous batch's landing.
+
+    ``landings`` (from :func:`batch_landings`) may cover more batches than ``changes``,
+    so the audit of a few batches can be computed with every batch's predecessor known.
+    """
+    if landings is None:
+        landings = batch_landings(changes)
     late = F.coalesce(F.col(TS) < F.col("prev_landed"), F.lit(False))
     return (
         changes.join(landings, [TABLE, BATCH])

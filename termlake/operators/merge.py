@@ -248,3 +248,38 @@ def state_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] | None =
         F.col("_a")[TS].alias("ts1"),
         F.col("_b")[TS].alias("ts2"),
     )
+
+
+# Changed keys of one micro-batch are broadcast only up to this many; beyond it the merge
+# re-ranks the whole table instead.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def merge_into(
+    current: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str] | None = None,
+    broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
+) -> DataFrame:
+    """Upsert ``changes`` into a ``current`` table whose keys are already unique.
+
+    Only the keys the changes touch are re-ranked; every other row passes through without
+    a shuffle. The changed keys are broadcast when there are at most
+    ``broadcast_keys_limit`` of them, else the whole table goes through
+    :func:`merge_changes`. Landing columns are kept, so merging the same rows again
+    changes nothing.
+    """
+    keys = key_columns(changes, keys)
+    changed = changes.select(*[q(k) for k in keys]).distinct()
+    if changed.count() > broadcast_keys_limit:
+        return merge_changes(current, changes, keys, skip_empty=False, keep_landing=True)
+    small = F.broadcast(changed.select(*[q(k).alias(f"_k{i}") for i, k in enumerate(keys)]))
+    match = None
+    for i, k in enumerate(keys):
+        cond = q(k).eqNullSafe(F.col(f"_k{i}"))
+        match = cond if match is None else match & cond
+    touched = current.join(small, match, "left_semi")
+    untouched = current.join(small, match, "left_anti")
+    merged = merge_changes(touched, changes, keys, skip_empty=False, keep_landing=True)
+    cols = list(current.columns) + [c for c in merged.columns if c not in current.columns]
+    return untouched.unionByName(merged, allowMissingColumns=True).select(*[q(c) for c in cols])

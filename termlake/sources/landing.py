@@ -77,16 +77,7 @@ class Landing:
 
         ``meta_ts`` is the parsed instant; ``ts_cell`` keeps the raw text.
         """
-        raw = self.changes_raw(table_name)
-        return raw.select(
-            F.lit(table_name).alias("table_name"),
-            q(KEY).alias(KEY),
-            q(BATCH).alias(BATCH),
-            q(LINE).alias(LINE),
-            instant_of(q(TS)).alias(TS),
-            q(TS).alias("ts_cell"),
-            F.coalesce(q(ACTION) == "D", F.lit(False)).alias("is_delete"),
-        )
+        return change_events(self.changes_raw(table_name), table_name)
 
     def snapshot_events(self, table_name: str) -> DataFrame:
         """Narrow view of the snapshot: table, key, export file, line and change time."""
@@ -106,6 +97,20 @@ class Landing:
         return _union_all([self.snapshot_events(t) for t in TABLE_NAMES])
 
 
+def change_events(raw: DataFrame, table_name: str) -> DataFrame:
+    """Narrow view of raw change rows (a table or a stream): table, key, arrival, change
+    time as an instant, its raw cell and a delete flag."""
+    return raw.select(
+        F.lit(table_name).alias("table_name"),
+        q(KEY).alias(KEY),
+        q(BATCH).alias(BATCH),
+        q(LINE).alias(LINE),
+        instant_of(q(TS)).alias(TS),
+        q(TS).alias("ts_cell"),
+        F.coalesce(q(ACTION) == "D", F.lit(False)).alias("is_delete"),
+    )
+
+
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
