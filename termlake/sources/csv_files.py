@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -33,7 +33,7 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "lineSep": "\n",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "encoding": "UTF-8",
 }
 READ_OPTIONS = {
@@ -92,7 +92,9 @@ def read_csv_by_name(
     width = width or 2 * len(columns) + 8
     positional = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     # A file is read whole by one task in order, so within a file the generated id grows
-    # with the record's position and the smallest id of a file marks its header row.
+    # with the record's position and the smallest id of a file marks its header row. The
+    # header per file is found by a map-side aggregate (one small row per file), so the
+    # rows themselves never shuffle.
     rows = (
         spark.read.options(**READ_OPTIONS)
         .option("header", "false")
@@ -100,13 +102,12 @@ def read_csv_by_name(
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias(_FILE), F.monotonically_increasing_id().alias(_ORDER))
     )
-    first = F.row_number().over(Window.partitionBy(_FILE).orderBy(_ORDER)) == 1
-    marked = rows.withColumn("_is_header", first)
-    headers = marked.where("_is_header").select(
-        _FILE, *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)]
+    fields = [f"_c{i}" for i in range(width)]
+    headers = rows.groupBy(_FILE).agg(
+        F.min(_ORDER).alias("_hid"), F.min_by(F.struct(*fields), F.col(_ORDER)).alias("_h")
     )
-    # One header row per file: its size grows with the file count only.
-    body = marked.where(~F.col("_is_header")).join(F.broadcast(headers), _FILE)
+    headers = headers.select(_FILE, "_hid", *[F.col("_h")[f].alias(f"_h{i}") for i, f in enumerate(fields)])
+    body = rows.join(F.broadcast(headers), _FILE).where(F.col(_ORDER) > F.col("_hid"))
     picked = []
     for name in columns:
         options = [F.when(F.col(f"_h{i}") == F.lit(name), F.col(f"_c{i}")) for i in range(width)]
