@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +41,27 @@ NULL_TOKENS = (
 )
 
 
+_LITERALS: dict = {}
+
+
+def _token_literals(tokens: Iterable[str]) -> list[Column]:
+    """Literal columns of ``tokens``, made once per Spark context and token list (typing a
+    wide table otherwise spends most of its planning time creating them)."""
+    tokens = tuple(tokens)
+    key = (id(SparkContext._active_spark_context), tokens)
+    if key not in _LITERALS:
+        _LITERALS[key] = [F.lit(t) for t in tokens]
+    return _LITERALS[key]
+
+
 def is_null_token(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """True where the cell is one of ``tokens``; null where the cell is null."""
-    return c.isin(*tokens)
+    return c.isin(*_token_literals(tokens))
 
 
 def null_if_token(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """The cell, or null where it is a null token."""
-    return F.when(~c.isin(*tokens), c)
+    return F.when(~is_null_token(c, tokens), c)
 
 
 def normalize_nulls(

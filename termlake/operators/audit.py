@@ -24,7 +24,8 @@ TABLE = "table_name"
 
 
 def batch_landings(changes: DataFrame) -> DataFrame:
-    """One row per (table, batch): its landing time and the previous batch's landing time."""
+    """One row per (table, batch): its landing time, and the previous batch (name order)
+    and its landing time."""
     batches = changes.select(TABLE, BATCH).distinct()
     with_prev = previous_value(batches, [TABLE], [BATCH], BATCH, "_prev_batch")
     return with_prev.select(
@@ -32,6 +33,7 @@ def batch_landings(changes: DataFrame) -> DataFrame:
         BATCH,
         landed_at(F.col(BATCH)).alias("landed"),
         landed_at(F.col("_prev_batch")).alias("prev_landed"),
+        F.col("_prev_batch").alias("prev_batch"),
     )
 
 

@@ -129,7 +129,8 @@ def sync_one(
         status["mode"] = "snapshot"
         current = stored(landing.snapshot(table), columns)
         cpath = lake.write_current(current, table, run_id)
-        lake.archive(spark.read.parquet(cpath).select(*columns), table, term.term_tag, run_id, overwrite_archive)
+        if overwrite_archive or lake.latest_path(table, "archive", term.term_tag) is None:
+            lake.archive_published(cpath, table, term.term_tag, run_id)
         lake.stage(stored(sch.empty_typed(spark, landing.columns(table), True), columns), table, run_id)
     else:
         status["mode"] = "incremental"
@@ -146,7 +147,7 @@ def sync_one(
         else:
             merged = stored(mg.merge_changes(base, staged, keep_landing=True), columns)
         cpath = lake.write_current(merged, table, run_id)
-        lake.archive(spark.read.parquet(cpath).select(*[c for c in columns if c in merged.columns]), table, term.term_tag, run_id, True)
+        lake.archive_published(cpath, table, term.term_tag, run_id)
     current = spark.read.parquet(cpath)
     status["rows_current"] = current.count()
     cursor = spark.createDataFrame(
@@ -263,7 +264,7 @@ def _incremental(spark: SparkSession, root: str, as_of: str) -> tuple[DataFrame,
     merged = mg.merge_changes(base, staged, keep_landing=True)
     cpath = lake.write_current(stored(merged, cols), table, run_id)
     current = spark.read.parquet(cpath)
-    lake.archive(current.select(*cols), table, term.term_tag, run_id, True)
+    lake.archive_published(cpath, table, term.term_tag, run_id)
     lake.append_cursors(
         spark.createDataFrame(
             [(run_id, table, term.term_tag, term.as_of_utc, cpath)],

@@ -9,7 +9,8 @@ Layout under a lake root::
     <root>/cursors/                              append-only sync cursors
 
 Every write goes to a folder no earlier run used and is recorded in the manifest only
-after it succeeds, so readers see the old copy or the new one, whole, and a failed run is
+after it succeeds; a folder is never written again, so an archive may simply name the
+current copy it was published as, so readers see the old copy or the new one, whole, and a failed run is
 simply repeated. Nothing is written over its own input and nothing is deleted here; old
 folders stay until a retention job outside this package removes them.
 """
@@ -116,6 +117,11 @@ class Lake:
         self._record(run_id, table, ARCHIVE, term_tag, path)
         return True
 
+    def archive_published(self, path: str, table: str, term_tag: str, run_id: int) -> None:
+        """Make an already published (never rewritten) folder the term's archive, without
+        copying it: a sync's new current copy is also the term's archive as of that run."""
+        self._record(run_id, table, ARCHIVE, term_tag, path)
+
     def read_archive(self, table: str, term_tag: str | None = None) -> DataFrame | None:
         """The latest copy of each archived term (or of one), with its ``term_tag``."""
         m = self.manifest().where((F.col("table_name") == table) & (F.col("kind") == ARCHIVE))

@@ -9,7 +9,7 @@ with ``batch`` and ``line``). ``export_schemas`` holds each table's JSON Schema
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ def instant_of(cell):
 class Landing:
     spark: SparkSession
     root: str
+    _columns: dict = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
@@ -57,7 +58,10 @@ class Landing:
         return self.table("sync_cursors")
 
     def columns(self, table_name: str) -> list[ColumnSpec]:
-        return latest_schema(self.schemas(), table_name)
+        """Output columns of the table's latest schema version (looked up once)."""
+        if table_name not in self._columns:
+            self._columns[table_name] = latest_schema(self.schemas(), table_name)
+        return self._columns[table_name]
 
     def snapshot(self, table_name: str, keep_landing: bool = True) -> DataFrame:
         """The typed snapshot; a cell failing its type is null."""

@@ -51,7 +51,7 @@ def stored_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_change_stream(
-    spark: SparkSession, folder: str, schema, files_per_trigger: int = 16
+    spark: SparkSession, folder: str, schema, files_per_trigger: int = 64
 ) -> DataFrame:
     """A stream of the raw change rows of the Parquet files landing under ``folder``."""
     return (
@@ -105,8 +105,7 @@ class ChangeApplier:
         run_id = new_run_id()
         path = self.lake.write_current(stored_form(merged, self.record), self.table, run_id)
         if self.term_tag is not None:
-            published = spark.read.parquet(path).select(*[q(c) for c in self.record])
-            self.lake.archive(published, self.table, self.term_tag, run_id, True)
+            self.lake.archive_published(path, self.table, self.term_tag, run_id)
         row = [(run_id, self.table, self.term_tag, self._last_seen(), path)]
         self.lake.append_cursors(spark.createDataFrame(row, CURSOR_SCHEMA))
 
@@ -161,10 +160,9 @@ class AuditUpdater:
         landings = au.batch_landings(batches)
         touched = events.select("table_name", BATCH).distinct()
         # A touched batch and the batch after it (whose late rows depend on its landing).
-        following = landings.join(
-            touched.withColumnRenamed(BATCH, "_touched"), "table_name"
-        ).where(F.col(BATCH) > F.col("_touched"))
-        nxt = following.groupBy("table_name", "_touched").agg(F.min(BATCH).alias(BATCH)).select("table_name", BATCH)
+        nxt = landings.join(
+            touched.withColumnRenamed(BATCH, "prev_batch"), ["table_name", "prev_batch"], "left_semi"
+        ).select("table_name", BATCH)
         affected = touched.unionByName(nxt).distinct()
         scope = logged.join(affected, ["table_name", BATCH], "left_semi")
         audit = au.batch_audit(scope, landings).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
