@@ -283,3 +283,62 @@ def merge_into(
     merged = merge_changes(touched, changes, keys, skip_empty=False, keep_landing=True)
     cols = list(current.columns) + [c for c in merged.columns if c not in current.columns]
     return untouched.unionByName(merged, allowMissingColumns=True).select(*[q(c) for c in cols])
+
+
+def _winner_struct(df: DataFrame, record: Sequence[str]) -> Column:
+    """A struct whose maximum over a key's rows is that key's merge winner (the record is
+    its last field). Rows tying on every rank field are copies of one landed line."""
+    return F.struct(
+        q(TS).isNull().alias("_null_ts"),
+        F.coalesce(q(TS), F.lit(0).cast("timestamp")).alias("_ts"),
+        F.col(SOURCE).alias("_src"),
+        F.col(_ORDER_TAG).alias("_tag"),
+        F.col(_ORDER_LINE).alias("_line"),
+        F.struct(*[q(c) for c in record]).alias("_row"),
+    )
+
+
+def diff_between(
+    base: DataFrame,
+    changes: DataFrame,
+    arrival: Column,
+    t1: Column,
+    t2: Column,
+    keys: Sequence[str] | None = None,
+) -> DataFrame:
+    """What changed between the merged states at ``t1`` and ``t2``, in one aggregation.
+
+    The state at ``t`` is ``base`` merged with the change rows whose ``arrival`` is at or
+    before ``t``. Each key's winners at both moments are maxima of one rank struct, so the
+    rows shuffle once, combined map-side, and a hot key never gathers in one task. Output
+    as :func:`state_diff`: ``change`` and the winners' change times ``ts1``, ``ts2``.
+    """
+    u = union_changes(
+        with_arrival(base, False).withColumn("_arrival", F.lit(None).cast("timestamp")),
+        with_arrival(changes, True).withColumn("_arrival", arrival),
+        source=None,
+    )
+    keys = key_columns(u.drop(SOURCE, _ORDER_TAG, _ORDER_LINE), keys)
+    record = [c for c in u.columns if c not in (SOURCE, _ORDER_TAG, _ORDER_LINE, "_arrival", *LANDING_COLUMNS)]
+    if ACTION not in record:
+        u = u.withColumn(ACTION, F.lit(None).cast("string"))
+        record.append(ACTION)
+    best = _winner_struct(u, record)
+
+    def winner_at(t: Column) -> Column:
+        return F.max(F.when(F.col("_arrival").isNull() | (F.col("_arrival") <= t), best))
+
+    states = u.groupBy(*[q(k) for k in keys]).agg(winner_at(t1).alias("_a"), winner_at(t2).alias("_b"))
+    a, b = F.col("_a._row"), F.col("_b._row")
+    dead_a = F.coalesce(a[ACTION] == "D", F.lit(False))
+    dead_b = F.coalesce(b[ACTION] == "D", F.lit(False))
+    live_a = a.isNotNull() & ~dead_a
+    live_b = b.isNotNull() & ~dead_b
+    change = (
+        F.when(~live_a & live_b, F.lit("inserted"))
+        .when(live_a & b.isNotNull() & dead_b, F.lit("deleted"))
+        .otherwise(F.lit("updated"))
+    )
+    return states.where(~a.eqNullSafe(b)).select(
+        *[q(k) for k in keys], change.alias("change"), a[TS].alias("ts1"), b[TS].alias("ts2")
+    )

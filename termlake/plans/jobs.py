@@ -359,10 +359,16 @@ def state_as_of(spark: SparkSession, root: str, at: str = "2024-03-31 00:00:00")
 def state_diff(
     spark: SparkSession, root: str, t1: str = "2024-02-01 00:00:00", t2: str = "2024-03-01 00:00:00"
 ) -> DataFrame:
-    """Enrollment records inserted, updated or deleted between UTC instants t1 and t2."""
-    a = state_as_of(spark, root, t1)
-    b = state_as_of(spark, root, t2)
-    return mg.state_diff(a, b)
+    """Enrollment records inserted, updated or deleted between UTC instants t1 and t2
+    (the states of :func:`state_as_of` at both), compared in one aggregation per key."""
+    landing = Landing(spark, root)
+    return mg.diff_between(
+        landing.snapshot(ENROLLMENTS),
+        landing.changes(ENROLLMENTS),
+        zones.landed_at(q(BATCH)),
+        instant_literal(t1),
+        instant_literal(t2),
+    )
 
 
 def null_token_report(spark: SparkSession, root: str) -> DataFrame:
