@@ -143,3 +143,34 @@ def test_merge_plan_shuffles_once_without_python(spark):
     plan = mg.merge_changes(base, changes)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_diff_between_equals_diff_of_two_merges(spark):
+    base = spark.createDataFrame(
+        [(1, "a", T(2024, 1, 1), "f1", 1), (2, "b", T(2024, 1, 1), "f1", 2), (2, "b-dup", T(2024, 1, 1), "f1", 1), (5, "e", None, "f1", 5)],
+        BASE_SCHEMA,
+    )
+    changes = spark.createDataFrame(
+        [
+            (1, "a1", T(2024, 1, 5), "U", "20240105T000000Z-001-00001", 1),
+            (2, None, T(2024, 1, 6), "D", "20240106T000000Z-001-00001", 1),
+            (2, "b-again", T(2024, 2, 6), "U", "20240206T000000Z-001-00001", 1),
+            (3, "c", None, "U", "20240207T000000Z-001-00001", 2),
+            (1, "a-late", T(2024, 1, 2), "U", "20240210T000000Z-001-00001", 3),
+            (4, None, T(2024, 2, 20), "D", "20240220T000000Z-001-00001", 1),
+        ],
+        CHANGE_SCHEMA,
+    )
+    from termlake.functions.zones import instant_literal, landed_at
+
+    t1, t2 = "2024-01-31 00:00:00", "2024-02-28 00:00:00"
+
+    def state(at):
+        picked = changes.where(landed_at(F.col("batch")) <= instant_literal(at))
+        return mg.merge_changes(base, picked, skip_empty=False)
+
+    expected = mg.state_diff(state(t1), state(t2))
+    got = mg.diff_between(base, changes, landed_at(F.col("batch")), instant_literal(t1), instant_literal(t2))
+    assert rows(got) == rows(expected.select(*got.columns))
+    kinds = {r["key_id"]: r["change"] for r in got.collect()}
+    assert kinds == {2: "inserted", 3: "inserted", 4: "updated"}
