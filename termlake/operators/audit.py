@@ -174,13 +174,18 @@ def changes_between_terms(tagged_batches: DataFrame) -> DataFrame:
     )
 
 
-def changed_keys_per_day(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per table and UTC day of the change time: approximate distinct records, exact rows."""
+def changed_keys_per_day(changes: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per table and UTC day of the change time: approximate distinct records, exact rows.
+
+    The distinct count is a DataSketches HLL sketch (``2**lg_k`` buckets, about 1.6%
+    error at the default), merged across tasks; small days are held as exact coupon
+    lists, so they come out exact.
+    """
     return (
         changes.where(F.col(TS).isNotNull())
         .groupBy(TABLE, utc_date(F.col(TS)).alias("day"))
         .agg(
-            F.approx_count_distinct(KEY, rsd).cast("bigint").alias("keys"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(KEY, lg_k)).cast("bigint").alias("keys"),
             F.count(F.lit(1)).cast("bigint").alias("rows"),
         )
     )
