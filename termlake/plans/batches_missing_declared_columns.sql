@@ -3,7 +3,7 @@
 WITH props AS (
     SELECT table_name, version, fetched_at, schema_json,
         json_keys(schema_json, '$.properties.value.properties') AS fields
-    FROM export_schemas
+    FROM (SELECT schema_id, table_name, version, make_timestamp(epoch_us(fetched_at)) AS fetched_at, schema_json FROM export_schemas)
 ),
 value_cols AS (
     SELECT table_name, version, fetched_at, i + 1 AS position, 'value_' || fields[i] AS column_name,
@@ -36,10 +36,10 @@ absent AS (
 ),
 batch_versions AS (
     SELECT a.table_name, a.batch, coalesce(
-        (SELECT max_by(s.version, s.fetched_at) FROM export_schemas s
+        (SELECT max_by(s.version, s.fetched_at) FROM (SELECT schema_id, table_name, version, make_timestamp(epoch_us(fetched_at)) AS fetched_at, schema_json FROM export_schemas) s
          WHERE s.table_name = a.table_name
            AND s.fetched_at <= CAST(strptime(substr(a.batch, 1, 16), '%Y%m%dT%H%M%SZ') AS TIMESTAMP)),
-        (SELECT min(s.version) FROM export_schemas s WHERE s.table_name = a.table_name)) AS schema_version
+        (SELECT min(s.version) FROM (SELECT schema_id, table_name, version, make_timestamp(epoch_us(fetched_at)) AS fetched_at, schema_json FROM export_schemas) s WHERE s.table_name = a.table_name)) AS schema_version
     FROM (SELECT DISTINCT table_name, batch FROM absent) a
 )
 SELECT a.table_name, a.batch, a.column_name, v.schema_version

@@ -16,16 +16,16 @@ cur AS (
         coalesce(k.since, cur.start_utc) AS since, k.since IS NOT NULL AS from_cursor,
         (SELECT count(*) FROM user_changes r
           WHERE CAST(strptime(substr(r.batch, 1, 16), '%Y%m%dT%H%M%SZ') AS TIMESTAMP) <= cur.as_of_utc AND ((CASE WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%dT%H:%M:%S.%gZ'))) WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{2}:[0-9]{2}') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%d %H:%M:%S.%f%z'))) END) IS NULL OR (CASE WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%dT%H:%M:%S.%gZ'))) WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{2}:[0-9]{2}') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%d %H:%M:%S.%f%z'))) END) >= coalesce(k.since, cur.start_utc))) AS rows_pending
-    FROM cur, (SELECT max(c.last_seen) AS since FROM sync_cursors c, cur WHERE c.table_name = 'users' AND c.term_tag = cur.term_tag) k
+    FROM cur, (SELECT max(c.last_seen) AS since FROM (SELECT run_id, table_name, term_tag, make_timestamp(epoch_us(last_seen)) AS last_seen, current_path FROM sync_cursors) c, cur WHERE c.table_name = 'users' AND c.term_tag = cur.term_tag) k
 UNION ALL
     SELECT 'course_sections' AS table_name, cur.term_tag,
         coalesce(k.since, cur.start_utc) AS since, k.since IS NOT NULL AS from_cursor,
         (SELECT count(*) FROM section_changes r
           WHERE CAST(strptime(substr(r.batch, 1, 16), '%Y%m%dT%H%M%SZ') AS TIMESTAMP) <= cur.as_of_utc AND ((CASE WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%dT%H:%M:%S.%gZ'))) WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{2}:[0-9]{2}') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%d %H:%M:%S.%f%z'))) END) IS NULL OR (CASE WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%dT%H:%M:%S.%gZ'))) WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{2}:[0-9]{2}') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%d %H:%M:%S.%f%z'))) END) >= coalesce(k.since, cur.start_utc))) AS rows_pending
-    FROM cur, (SELECT max(c.last_seen) AS since FROM sync_cursors c, cur WHERE c.table_name = 'course_sections' AND c.term_tag = cur.term_tag) k
+    FROM cur, (SELECT max(c.last_seen) AS since FROM (SELECT run_id, table_name, term_tag, make_timestamp(epoch_us(last_seen)) AS last_seen, current_path FROM sync_cursors) c, cur WHERE c.table_name = 'course_sections' AND c.term_tag = cur.term_tag) k
 UNION ALL
     SELECT 'enrollments' AS table_name, cur.term_tag,
         coalesce(k.since, cur.start_utc) AS since, k.since IS NOT NULL AS from_cursor,
         (SELECT count(*) FROM enrollment_changes r
           WHERE CAST(strptime(substr(r.batch, 1, 16), '%Y%m%dT%H%M%SZ') AS TIMESTAMP) <= cur.as_of_utc AND ((CASE WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%dT%H:%M:%S.%gZ'))) WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{2}:[0-9]{2}') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%d %H:%M:%S.%f%z'))) END) IS NULL OR (CASE WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%dT%H:%M:%S.%gZ'))) WHEN regexp_full_match(r.meta_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{2}:[0-9]{2}') THEN make_timestamp(epoch_us(try_strptime(r.meta_ts, '%Y-%m-%d %H:%M:%S.%f%z'))) END) >= coalesce(k.since, cur.start_utc))) AS rows_pending
-    FROM cur, (SELECT max(c.last_seen) AS since FROM sync_cursors c, cur WHERE c.table_name = 'enrollments' AND c.term_tag = cur.term_tag) k
+    FROM cur, (SELECT max(c.last_seen) AS since FROM (SELECT run_id, table_name, term_tag, make_timestamp(epoch_us(last_seen)) AS last_seen, current_path FROM sync_cursors) c, cur WHERE c.table_name = 'enrollments' AND c.term_tag = cur.term_tag) k

@@ -3,7 +3,7 @@
 WITH props AS (
     SELECT table_name, version, fetched_at, schema_json,
         json_keys(schema_json, '$.properties.value.properties') AS fields
-    FROM export_schemas
+    FROM (SELECT schema_id, table_name, version, make_timestamp(epoch_us(fetched_at)) AS fetched_at, schema_json FROM export_schemas)
 ),
 value_cols AS (
     SELECT table_name, version, fetched_at, i + 1 AS position, 'value_' || fields[i] AS column_name,

@@ -2,7 +2,7 @@
 WITH props AS (
     SELECT table_name, version, fetched_at, schema_json,
         json_keys(schema_json, '$.properties.value.properties') AS fields
-    FROM export_schemas
+    FROM (SELECT schema_id, table_name, version, make_timestamp(epoch_us(fetched_at)) AS fetched_at, schema_json FROM export_schemas)
 ),
 value_cols AS (
     SELECT table_name, version, fetched_at, i + 1 AS position, 'value_' || fields[i] AS column_name,
@@ -20,7 +20,7 @@ typed_cols AS (
 pairs AS (
     SELECT table_name, version AS from_version,
         lead(version) OVER (PARTITION BY table_name ORDER BY version) AS to_version
-    FROM (SELECT DISTINCT table_name, version FROM export_schemas)
+    FROM (SELECT DISTINCT table_name, version FROM (SELECT schema_id, table_name, version, make_timestamp(epoch_us(fetched_at)) AS fetched_at, schema_json FROM export_schemas))
 ),
 old AS (SELECT p.*, c.column_name, c.spark_type FROM pairs p JOIN typed_cols c ON c.table_name = p.table_name AND c.version = p.from_version WHERE p.to_version IS NOT NULL),
 new AS (SELECT p.*, c.column_name, c.spark_type FROM pairs p JOIN typed_cols c ON c.table_name = p.table_name AND c.version = p.to_version WHERE p.to_version IS NOT NULL)

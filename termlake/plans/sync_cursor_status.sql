@@ -1,6 +1,6 @@
 -- Per table and term of the sync control table: runs, the latest run, its cursor and
 -- path, and the runs of that term that have no row for the table. Repeated rows count once.
-WITH c AS (SELECT DISTINCT * FROM sync_cursors),
+WITH c AS (SELECT DISTINCT * FROM (SELECT run_id, table_name, term_tag, make_timestamp(epoch_us(last_seen)) AS last_seen, current_path FROM sync_cursors)),
 per AS (
     SELECT table_name, term_tag, count(DISTINCT run_id) AS runs, max(run_id) AS last_run_id,
         max(last_seen) AS last_seen
