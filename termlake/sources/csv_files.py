@@ -46,6 +46,10 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Most export files whose headers are broadcast to the row scan (a header row is a few
+# hundred bytes, so this bounds the broadcast to some megabytes).
+BROADCAST_FILES_LIMIT = 20_000
+
 _FILE = "_file"
 _ORDER = "_order"
 
@@ -82,12 +86,19 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
 
 def read_csv_by_name(
-    spark: SparkSession, path: str, columns: Sequence[str], width: int | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    width: int | None = None,
+    broadcast_files_limit: int = BROADCAST_FILES_LIMIT,
 ) -> DataFrame:
     """Read headered CSV files as text, binding each wanted column by its header name.
 
     ``width`` is the most fields a file may have (default: twice the wanted columns plus
     eight); a wanted column absent from a file's header is null for that file's rows.
+    The per-file header table (one row per file) is broadcast to the row scan only while
+    the export has at most ``broadcast_files_limit`` files; beyond that it is joined by
+    file name with a shuffle.
     """
     width = width or 2 * len(columns) + 8
     positional = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
@@ -107,7 +118,9 @@ def read_csv_by_name(
         F.min(_ORDER).alias("_hid"), F.min_by(F.struct(*fields), F.col(_ORDER)).alias("_h")
     )
     headers = headers.select(_FILE, "_hid", *[F.col("_h")[f].alias(f"_h{i}") for i, f in enumerate(fields)])
-    body = rows.join(F.broadcast(headers), _FILE).where(F.col(_ORDER) > F.col("_hid"))
+    if len(rows.inputFiles()) <= broadcast_files_limit:
+        headers = F.broadcast(headers)
+    body = rows.join(headers, _FILE).where(F.col(_ORDER) > F.col("_hid"))
     picked = []
     for name in columns:
         options = [F.when(F.col(f"_h{i}") == F.lit(name), F.col(f"_c{i}")) for i in range(width)]

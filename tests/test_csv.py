@@ -52,3 +52,29 @@ def test_timestamps_keep_their_instant(spark, scratch):
     assert text.endswith("Z") or "+" in text
     back = csv_files.read_typed_csv(spark, path, cols)
     assert back.select(F.unix_micros("ts")).first()[0] == df.select(F.unix_micros("ts")).first()[0]
+
+
+def test_compressed_parts_are_read(spark, scratch):
+    df = spark.createDataFrame([(i, t, i % 2 == 0) for i, t in enumerate(ODD_TEXTS)], "id bigint, text string, flag boolean")
+    path = f"{scratch}/gz"
+    csv_files.export_text(df.repartition(3)).write.options(**csv_files.WRITE_OPTIONS).option("compression", "gzip").csv(path)
+    back = {r["id"]: r["text"] for r in csv_files.read_typed_csv(spark, path, COLUMNS).collect()}
+    assert back == {i: (None if t in ("", "NA") else t) for i, t in enumerate(ODD_TEXTS)}
+
+
+def test_header_join_without_broadcast_gives_the_same_rows(spark, scratch):
+    first = spark.createDataFrame([(1, "one", True), (3, "three", None)], "id bigint, text string, flag boolean")
+    second = spark.createDataFrame([(False, "two", 2)], "flag boolean, text string, id bigint")
+    csv_files.write_csv(first.repartition(2), f"{scratch}/parts/a")
+    csv_files.write_csv(second, f"{scratch}/parts/b")
+    names = ["id", "text", "flag"]
+    broadcast = csv_files.read_csv_by_name(spark, f"{scratch}/parts/*", names)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = csv_files.read_csv_by_name(spark, f"{scratch}/parts/*", names, broadcast_files_limit=0)
+        shuffled_rows = sorted(map(tuple, shuffled.collect()))
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled_rows == sorted(map(tuple, broadcast.collect()))
+    assert sorted(map(tuple, broadcast.collect())) == [("1", "one", "True"), ("2", "two", "False"), ("3", "three", None)]
