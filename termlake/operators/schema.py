@@ -286,6 +286,7 @@ def batch_schema_versions(batches: DataFrame, schemas: DataFrame) -> DataFrame:
     """The schema version in force for each (table, batch, landed): the version of that
     table fetched last at or before the landing, else its lowest version."""
     versions = schemas.select("table_name", "version", "fetched_at")
+    # One row per fetched schema version: bounded by tables times versions, not by rows.
     cand = batches.join(F.broadcast(versions), "table_name")
     fits = F.col("fetched_at") <= F.col("landed")
     return cand.groupBy("table_name", "batch").agg(
@@ -315,6 +316,7 @@ def absent_columns(raw: DataFrame, table_name: str, declared: DataFrame, version
     return (
         long.withColumn("table_name", F.lit(table_name))
         .join(versions, ["table_name", "batch"])
+        # The declared columns of each schema version: a few hundred rows at most.
         .join(
             F.broadcast(declared.withColumnRenamed("version", "schema_version")),
             ["table_name", "schema_version", "column_name"],
