@@ -97,15 +97,8 @@ def late_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     Arrival is the snapshot first, then batches by name, then lines. ``newer_ts`` is the
     latest change time among earlier arrivals of the record; null times never count.
     """
-    rows = (
-        changes.where(F.col(TS).isNotNull())
-        .repartition(TABLE, KEY, BATCH)
-        .dropDuplicates([TABLE, KEY, BATCH, LINE])
-    )
-    within = Window.partitionBy(TABLE, KEY, BATCH).orderBy(LINE).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    rows = rows.withColumn("_in_batch", F.max(TS).over(within))
+    rows = changes.where(F.col(TS).isNotNull()).dropDuplicates([TABLE, KEY, BATCH, LINE])
+    rows = prior_max(rows, [TABLE, KEY, BATCH], [LINE], TS, "_in_batch")
     segs = prior_max(_segments(changes, snapshot), [TABLE, KEY], ["_src", BATCH], "_seg_ts", "_before")
     before = segs.where(F.col("_src") == 1).select(TABLE, KEY, BATCH, "_before")
     newer = F.greatest("_in_batch", "_before")
