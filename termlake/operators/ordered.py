@@ -91,7 +91,8 @@ def with_position(ordered: DataFrame, order: Sequence[Column], position: str) ->
 
     The sorted rows are checkpointed with their partition and in-partition index, so both
     passes see the same partitioning; partition offsets are a running sum over one small
-    row per partition.
+    row per partition. The result keeps the sorted ranges: reading its partitions in turn
+    gives the rows in ``order``.
     """
     checkpoint_root(ordered.sparkSession)
     cols = ordered.columns
@@ -104,11 +105,13 @@ def with_position(ordered: DataFrame, order: Sequence[Column], position: str) ->
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    # One row per partition of the sorted data: bounded by the partition count.
+    # One row per partition of the sorted data: bounded by the partition count. The
+    # broadcast join keeps the checkpointed ranges and their row order, so the ranges
+    # stay in global order and only a local sort (no second shuffle) restates it.
     return (
         tagged.join(F.broadcast(offsets), _PID)
         .select(*[F.col("`" + c + "`") for c in cols], (F.col("_off") + local + 1).cast("bigint").alias(position))
-        .orderBy(*order)
+        .sortWithinPartitions(position)
     )
 
 

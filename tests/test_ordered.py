@@ -77,4 +77,6 @@ def test_with_position_numbers_rows_in_order(spark):
     out = with_position(_frame(spark), [F.col("g"), F.col("o")], "pos").collect()
     want = sorted((g, o) for g, o, _ in _rows())
     assert [(r["g"], r["o"]) for r in sorted(out, key=lambda r: r["pos"])] == want
+    # The partitions, read in turn, already hold the rows in order.
+    assert [(r["g"], r["o"]) for r in out] == want
     assert sorted(r["pos"] for r in out) == list(range(1, len(want) + 1))
