@@ -93,17 +93,24 @@ class ChangeApplier:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
+        # A micro-batch is bounded by the files per trigger; it is typed once and kept
+        # while the changed-key count and the merge both read it.
         typed = stored_form(
             apply_schema(batch, self.columns, keep=(BATCH, LINE), with_action=True), self.record
-        )
-        current = self.lake.read_current(self.table)
-        if current is None:
-            # The first merge also settles duplicate keys of the snapshot.
-            merged = mg.merge_changes(stored_form(self.base, self.record), typed, skip_empty=False, keep_landing=True)
-        else:
-            merged = mg.merge_into(current, typed)
-        run_id = new_run_id()
-        path = self.lake.write_current(stored_form(merged, self.record), self.table, run_id)
+        ).persist()
+        try:
+            current = self.lake.read_current(self.table)
+            if current is None:
+                # The first merge also settles duplicate keys of the snapshot.
+                merged = mg.merge_changes(
+                    stored_form(self.base, self.record), typed, skip_empty=False, keep_landing=True
+                )
+            else:
+                merged = mg.merge_into(current, typed)
+            run_id = new_run_id()
+            path = self.lake.write_current(stored_form(merged, self.record), self.table, run_id)
+        finally:
+            typed.unpersist()
         if self.term_tag is not None:
             self.lake.archive_published(path, self.table, self.term_tag, run_id)
         row = [(run_id, self.table, self.term_tag, self._last_seen(), path)]
