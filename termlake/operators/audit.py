@@ -80,32 +80,35 @@ def redelivered_batches(changes: DataFrame) -> DataFrame:
     )
 
 
-def _segments(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Per record and arrival segment (the snapshot, then each batch): latest change time."""
-    snap = snapshot.groupBy(TABLE, KEY).agg(F.max(TS).alias("_seg_ts")).select(
-        TABLE, KEY, F.lit(0).alias("_src"), F.lit("").alias(BATCH), "_seg_ts"
-    )
-    chg = changes.groupBy(TABLE, KEY, BATCH).agg(F.max(TS).alias("_seg_ts")).select(
-        TABLE, KEY, F.lit(1).alias("_src"), BATCH, "_seg_ts"
-    )
-    return snap.unionByName(chg)
-
-
 def late_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Change rows older than a change of the same record that arrived before them.
 
     Arrival is the snapshot first, then batches by name, then lines. ``newer_ts`` is the
     latest change time among earlier arrivals of the record; null times never count.
     """
-    rows = changes.where(F.col(TS).isNotNull()).dropDuplicates([TABLE, KEY, BATCH, LINE])
-    rows = prior_max(rows, [TABLE, KEY, BATCH], [LINE], TS, "_in_batch")
-    segs = prior_max(_segments(changes, snapshot), [TABLE, KEY], ["_src", BATCH], "_seg_ts", "_before")
-    before = segs.where(F.col("_src") == 1).select(TABLE, KEY, BATCH, "_before")
-    newer = F.greatest("_in_batch", "_before")
+    # One ordered scan per record over (snapshot, batch, line): the snapshot collapses to
+    # its record's latest time, and null times are left out since they never count.
+    rows = (
+        changes.where(F.col(TS).isNotNull())
+        .dropDuplicates([TABLE, KEY, BATCH, LINE])
+        .select(TABLE, KEY, F.lit(1).alias("_src"), BATCH, LINE, TS)
+    )
+    snap = (
+        snapshot.groupBy(TABLE, KEY)
+        .agg(F.max(TS).alias(TS))
+        .where(F.col(TS).isNotNull())
+        .select(
+            TABLE,
+            KEY,
+            F.lit(0).alias("_src"),
+            F.lit("").alias(BATCH),
+            F.lit(0).cast(rows.schema[LINE].dataType).alias(LINE),
+            TS,
+        )
+    )
+    scanned = prior_max(snap.unionByName(rows), [TABLE, KEY], ["_src", BATCH, LINE], TS, "newer_ts")
     return (
-        rows.join(before, [TABLE, KEY, BATCH], "left")
-        .withColumn("newer_ts", newer)
-        .where(F.col(TS) < F.col("newer_ts"))
+        scanned.where((F.col("_src") == 1) & (F.col(TS) < F.col("newer_ts")))
         .select(TABLE, KEY, BATCH, LINE, TS, "newer_ts")
     )
 
