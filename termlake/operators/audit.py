@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termlake.columns import BATCH, EXPORT_FILE, KEY, LINE, TS
 from termlake.functions.nulls import NULL_TOKENS
 from termlake.functions.zones import landed_at, utc_date
-from termlake.operators.ordered import previous_value, prior_max, running_sum
+from termlake.operators.ordered import previous_value, prior_max, running_sums
 
 TABLE = "table_name"
 
@@ -318,8 +318,7 @@ def replay_audit(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     rows_in = changes.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows_in"))
     base_keys = snapshot.select(KEY).distinct().agg(F.count(F.lit(1)).alias("_base")).withColumn("_g", F.lit(0))
     joined = rows_in.join(per_batch, BATCH).withColumn("_g", F.lit(0))
-    summed = running_sum(joined, ["_g"], [BATCH], "_new_keys", "_new_cum")
-    summed = running_sum(summed, ["_g"], [BATCH], "_d_delta", "_d_cum")
+    summed = running_sums(joined, ["_g"], [BATCH], {"_new_cum": "_new_keys", "_d_cum": "_d_delta"})
     keys_after = F.col("_base") + F.col("_new_cum")
     # base_keys is one row (a count), joined on the constant group column.
     return summed.join(F.broadcast(base_keys), "_g").select(

@@ -125,16 +125,30 @@ def running_sum(
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same group up to and including
     this one in ``order``."""
+    return running_sums(df, group, order, {out: value}, partitions)
+
+
+def running_sums(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    sums: dict[str, str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add one running sum per ``{out: value}`` entry, all in one ordered scan."""
     r = ranged(df, [*group, *order], partitions)
     upto = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = r.withColumn("_local", F.sum(value).over(upto))
-    seg = r.groupBy(_PID, *group).agg(F.sum(value).alias("_seg"))
+    names = list(sums)
+    local = r.select("*", *[F.sum(sums[o]).over(upto).alias(f"_local{i}") for i, o in enumerate(names)])
+    seg = r.groupBy(_PID, *group).agg(*[F.sum(sums[o]).alias(f"_seg{i}") for i, o in enumerate(names)])
     earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    carry = seg.select(_PID, *group, F.sum("_seg").over(earlier).alias("_carry"))
-    return (
-        local.join(carry, [_PID, *group], "left")
-        .withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0)))
-        .drop("_local", "_carry", _PID)
+    carry = seg.select(
+        _PID, *group, *[F.sum(f"_seg{i}").over(earlier).alias(f"_carry{i}") for i in range(len(names))]
     )
+    joined = local.join(carry, [_PID, *group], "left")
+    for i, o in enumerate(names):
+        joined = joined.withColumn(o, F.col(f"_local{i}") + F.coalesce(F.col(f"_carry{i}"), F.lit(0)))
+    helpers = [f"_{kind}{i}" for i in range(len(names)) for kind in ("local", "carry")]
+    return joined.drop(*helpers, _PID)

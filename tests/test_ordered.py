@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from termlake.operators.ordered import prior_max, previous_value, running_sum, with_position
+from termlake.operators.ordered import prior_max, previous_value, running_sum, running_sums, with_position
 
 
 def _rows():
@@ -73,6 +73,20 @@ def test_running_sum_matches_brute_force(spark):
     assert got == want
 
 
+def test_running_sums_match_brute_force(spark):
+    df = _frame(spark).withColumn("v", F.coalesce("v", F.lit(0))).withColumn("one", F.lit(1))
+    out = running_sums(df, ["g"], ["o"], {"rs": "v", "n": "one"}, partitions=6).collect()
+    got = {(r["g"], r["o"]): (r["rs"], r["n"]) for r in out}
+    want = {}
+    for g, seq in _by_group(_rows()).items():
+        total = 0
+        for n, (o, v) in enumerate(seq, start=1):
+            total += v or 0
+            want[(g, o)] = (total, n)
+    assert got == want
+    assert set(out[0].asDict()) == {"g", "o", "v", "one", "rs", "n"}
+
+
 def test_with_position_numbers_rows_in_order(spark):
     out = with_position(_frame(spark), [F.col("g"), F.col("o")], "pos").collect()
     want = sorted((g, o) for g, o, _ in _rows())
