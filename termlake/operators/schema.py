@@ -303,7 +303,8 @@ def absent_columns(raw: DataFrame, table_name: str, declared: DataFrame, version
     ``declared`` lists (table_name, version, column_name) and ``versions`` maps each batch
     to its schema version. A column the landing table lacks counts as absent everywhere.
     """
-    names = [r for r in declared.where(F.col("table_name") == table_name).select("column_name").distinct().toLocalIterator()]
+    # The table's declared column names: schema metadata, bounded by its column count.
+    names = declared.where(F.col("table_name") == table_name).select("column_name").distinct().collect()
     cols = sorted({r["column_name"] for r in names})
     present = set(raw.columns)
     counts = raw.groupBy("batch").agg(
