@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlake.llm import quality
+from termlake.llm import quality, simhash
 from termlake.llm.exact_dedup import DigestIndex
 from termlake.workspace import new_run_dir
 
@@ -22,3 +22,9 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stands for each text, after admitting all to a new digest index."""
     index = DigestIndex(spark, new_run_dir(spark, "digest-index"))
     return index.admit(documents(spark, root))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are near copies of each other, by fingerprints within two bits."""
+    groups = simhash.near_duplicate_groups(documents(spark, root))
+    return groups.withColumn("fingerprint", simhash.hex_digits(groups["fingerprint"]))
