@@ -30,3 +30,13 @@ def free_name(columns: list[str], base: str) -> str:
     while base.lower() in taken:
         base = f"_{base}"
     return base
+
+
+def with_new_text(docs: DataFrame, text: str, new: str) -> DataFrame:
+    """``docs`` with ``text`` taken from the column ``new`` where that isn't null, and the
+    text's length in ``n_chars``, if there is such a column, brought up to date."""
+    changed = column(new).isNotNull()
+    columns = {text: F.coalesce(column(new), column(text))}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.when(changed, F.length(column(new))).otherwise(column("n_chars"))
+    return docs.withColumns(columns)
