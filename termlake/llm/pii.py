@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlake.llm.tables import column, free_name, stored
+from termlake.llm.tables import column, free_name, stored, with_new_text
 
 _ALONE, _ENDS = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -195,7 +195,8 @@ def _in_form(kind: Column, raw: Column, surrogate: Column) -> Column:
 
 
 def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with every entity in ``text`` replaced; all rows and columns stay.
+    """``docs`` with every entity in ``text`` replaced; all rows and columns stay, and a
+    column ``n_chars`` is brought up to date.
 
     Names are found by the title before them, and from then on wherever they stand alone in
     the same document. Texts without an entity, null and empty ones included, are unchanged.
@@ -229,8 +230,5 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     woven = F.zip_with(
         pieces, column(found), lambda piece, raw: F.concat(piece, F.coalesce(F.element_at(column(swaps), raw), F.lit("")))
     )
-    new_text = F.array_join(woven, "").alias(text)
-    replaced_docs = held.join(by_text, column(digest) == column(f"{digest}_of")).select(
-        *[new_text if c == text else column(c) for c in docs.columns]
-    )
-    return clean.union(replaced_docs)
+    replaced_docs = held.join(by_text, column(digest) == column(f"{digest}_of")).withColumn(found, F.array_join(woven, ""))
+    return clean.union(with_new_text(replaced_docs, text, found).select(*map(column, docs.columns)))
