@@ -130,7 +130,9 @@ def _repeated_windows(anchored: DataFrame) -> DataFrame:
             opening = key[0] if opening is None else opening
             gone = doc > np.repeat(least, np.diff(np.append(first, len(key))))
             out = gone | (key == opening)
-            yield _batch(found, doc[out], at[out], key[out], gone[out])
+            gone = gone[out]
+            key_if_open = pa.array(key[out], mask=gone)
+            yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(at[out]), key_if_open, pa.array(gone)], ["doc", "at", "key", "known"])
             key_before, least_before = key[-1], least[-1]
         if opening is not None:
             yield pa.RecordBatch.from_arrays(
@@ -163,7 +165,7 @@ def repeats_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 def _kept(docs: DataFrame, doc_id: str, text: str, field: str, made) -> DataFrame:
     numbered = with_keys(docs, doc_id, text).select("doc", "check", column(text).alias("text"))
-    anchored = with_places(numbered, _shared_anchors(numbered)).where("at is not null")
+    anchored = with_places(numbered, stored(_shared_anchors(numbered), "shared-anchors")).where("at is not null")
     repeated = with_places(numbered, _repeated_windows(anchored))
     schema = f"doc_id long, n_words long, n_removed long, {field}"
 

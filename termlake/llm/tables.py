@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from termlake.workspace import new_run_dir
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows written to the session's shared folder and read back.
 
     This cuts the lineage, so a lost executor costs no more than the step at hand, and tells
-    Spark the table's true size when it picks a join.
+    Spark the table's true size when it picks a join. The step's shuffle files go with it:
+    otherwise those of all steps would lie on the executors' disks until the job's end.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def column(name: str) -> Column:
