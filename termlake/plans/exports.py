@@ -1,16 +1,19 @@
 """CSV export jobs: publish a table as a headered CSV export and read exports back.
 
-Both jobs write to a folder no earlier run used, under the session's checkpoint root, and
+The jobs that write use a folder no earlier run used, under the session's checkpoint root, and
 read that folder back, so what they return is what a consumer of the export would see.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termlake.operators.schema import ColumnSpec
+from termlake.columns import ACTION, KEY, TS, q
+from termlake.operators.merge import latest_per_key
+from termlake.operators.schema import ColumnSpec, typed_cell
 from termlake.plans.jobs import merge_sections
-from termlake.sources.csv_files import read_csv_text, read_typed_csv, write_csv
+from termlake.sources.csv_files import read_csv_text, read_typed_csv, records, write_csv
 from termlake.workspace import new_run_dir
 
 # Declared columns of the documents table as a text export.
@@ -23,6 +26,49 @@ DOCUMENT_COLUMNS = (
 )
 
 
+# Columns of the logins table (a user's sign-in names).
+LOGIN_COLUMNS = (
+    ColumnSpec("key_id", "integer", "bigint"),
+    ColumnSpec("value_user_id", "integer", "bigint"),
+    ColumnSpec("value_account_id", "integer", "bigint"),
+    ColumnSpec("value_workflow_state", "string", "string"),
+    ColumnSpec("value_unique_id", "string", "string"),
+    ColumnSpec("value_sis_user_id", "string", "string"),
+    ColumnSpec("value_login_count", "integer", "bigint"),
+    ColumnSpec("value_last_login_at", "string/date-time", "timestamp"),
+    ColumnSpec("value_created_at", "string/date-time", "timestamp"),
+    ColumnSpec("value_updated_at", "string/date-time", "timestamp"),
+    ColumnSpec("value_deleted_at", "string/date-time", "timestamp"),
+    ColumnSpec("value_unique_ids", "object", "string"),
+    ColumnSpec("value_declared_user_type", "string", "string"),
+    ColumnSpec("meta_ts", "string/date-time", "timestamp"),
+)
+
+
+def merge_csv_exports(
+    spark: SparkSession, root: str, table: str = "logins", columns: tuple[ColumnSpec, ...] = LOGIN_COLUMNS
+) -> DataFrame:
+    """The current copy of any table, from its raw CSV files: snapshot parts and change batches."""
+    files = spark.read.parquet(f"{root.rstrip('/')}/login_files.parquet")
+    return merged_files(files, table, columns)
+
+
+def merged_files(files: DataFrame, table: str, columns: tuple[ColumnSpec, ...]) -> DataFrame:
+    """One row per key from ``files (path, content)``: the latest record, whole.
+
+    Of records with the same change time, a change beats the snapshot, then the greater path
+    wins, then the later record.
+    """
+    own = files.where(F.col("path").startswith(f"{table}/snapshot/") | F.col("path").startswith(f"{table}/changes/"))
+    text = records(own, [*[c.name for c in columns], ACTION], required=[KEY])
+    typed = text.select(
+        *[typed_cell(q(c.name), c.spark_type)[0].cast(c.spark_type).alias(c.name) for c in columns], ACTION, "file", "record"
+    )
+    changed = F.col("file").startswith(f"{table}/changes/")
+    order = [changed.desc(), F.col("file").desc(), F.col("record").desc()]
+    return latest_per_key(typed, [KEY], TS, order).drop("file", "record")
+
+
 def export_current_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the merged course sections as a headered CSV export; read it back as text."""
     merged = merge_sections(spark, root)

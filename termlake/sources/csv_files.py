@@ -5,16 +5,18 @@ doubled, fields may span lines, and outer spaces are neither trimmed on write no
 A null is written as an empty field.
 
 Spark's CSV reader binds columns by position, so a file whose header lists the columns in
-another order would swap values. :func:`read_csv_by_name` therefore reads every field as
-text under positional names, finds each file's header row (the file's first record) and
-picks each wanted column from the position its header gives it in that file. Files that
-span lines cannot be split, so parallelism comes from the number of files.
+another order would swap values. :func:`records` therefore reads each file with its own
+header. Files that span lines cannot be split, so parallelism comes from the number of files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import gzip
+import io
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -46,12 +48,8 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# Most export files whose headers are broadcast to the row scan (a header row is a few
-# hundred bytes, so this bounds the broadcast to some megabytes).
-BROADCAST_FILES_LIMIT = 20_000
-
-_FILE = "_file"
-_ORDER = "_order"
+# Records handed back to Spark at a time.
+_BATCH_RECORDS = 2_000
 
 
 def export_text(df: DataFrame) -> DataFrame:
@@ -85,47 +83,53 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     )
 
 
-def read_csv_by_name(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    width: int | None = None,
-    broadcast_files_limit: int = BROADCAST_FILES_LIMIT,
-) -> DataFrame:
-    """Read headered CSV files as text, binding each wanted column by its header name.
+def records(files: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """The records of whole CSV files, given as ``files (path, content)``, as text.
 
-    ``width`` is the most fields a file may have (default: twice the wanted columns plus
-    eight); a wanted column absent from a file's header is null for that file's rows.
-    The per-file header table (one row per file) is broadcast to the row scan only while
-    the export has at most ``broadcast_files_limit`` files; beyond that it is joined by
-    file name with a shuffle.
+    Each column of ``columns`` is bound by the name in the file's own header, where dots count
+    as underscores; one that the file lacks is null, as is an empty field. ``file`` and
+    ``record`` (from 1) keep the order of arrival. A file without a ``required`` column stops
+    the job. An empty file has no records.
     """
-    width = width or 2 * len(columns) + 8
-    positional = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
-    # A file is read whole by one task in order, so within a file the generated id grows
-    # with the record's position and the smallest id of a file marks its header row. The
-    # header per file is found by a map-side aggregate (one small row per file), so the
-    # rows themselves never shuffle.
-    rows = (
-        spark.read.options(**READ_OPTIONS)
-        .option("header", "false")
-        .schema(positional)
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias(_FILE), F.monotonically_increasing_id().alias(_ORDER))
-    )
-    fields = [f"_c{i}" for i in range(width)]
-    headers = rows.groupBy(_FILE).agg(
-        F.min(_ORDER).alias("_hid"), F.min_by(F.struct(*fields), F.col(_ORDER)).alias("_h")
-    )
-    headers = headers.select(_FILE, "_hid", *[F.col("_h")[f].alias(f"_h{i}") for i, f in enumerate(fields)])
-    if len(rows.inputFiles()) <= broadcast_files_limit:
-        headers = F.broadcast(headers)
-    body = rows.join(headers, _FILE).where(F.col(_ORDER) > F.col("_hid"))
-    picked = []
-    for name in columns:
-        options = [F.when(F.col(f"_h{i}") == F.lit(name), F.col(f"_c{i}")) for i in range(width)]
-        picked.append(F.coalesce(*options).alias(name))
-    return body.select(*picked)
+    schema = ", ".join([*[f"`{c}` string" for c in columns], "file string", "record long"])
+    names = [*columns, "file", "record"]
+
+    def batch(rows: list[list]) -> pa.RecordBatch:
+        kinds = [pa.string()] * (len(columns) + 1) + [pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for given in batches:
+            for path, content in zip(given.column(0).to_pylist(), given.column(1)):
+                raw = io.BytesIO(content.as_py() or b"")
+                raw = gzip.GzipFile(fileobj=raw) if raw.getbuffer()[:2] == b"\x1f\x8b" else raw
+                reader = csv.reader(io.TextIOWrapper(raw, "utf-8-sig", newline=""))
+                header = next(reader, None)
+                if header is None:
+                    continue
+                place = {name.replace(".", "_"): i for i, name in enumerate(header)} | {name: i for i, name in enumerate(header)}
+                if lacking := [c for c in required if c not in place]:
+                    raise ValueError(f"{path} has no column {', '.join(lacking)}")
+                at = [place.get(c, len(header)) for c in columns]
+                rows = []
+                for n, fields in enumerate(filter(None, reader), 1):
+                    fields += [""] * (len(header) + 1 - len(fields))
+                    rows.append([*[fields[i] or None for i in at], path, n])
+                    if len(rows) == _BATCH_RECORDS:
+                        yield batch(rows)
+                        rows = []
+                if rows:
+                    yield batch(rows)
+
+    return files.select("path", F.col("content").cast("binary").alias("content")).mapInArrow(parse, schema)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read headered CSV files, plain or gzipped, as text, binding each wanted column by its
+    header name; a column absent from a file is null for that file's rows."""
+    files = spark.read.format("binaryFile").load(path)
+    return records(files, columns).select(*[q(c) for c in columns])
 
 
 def read_typed_csv(

@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from termlake.operators.schema import ColumnSpec
+from termlake.plans import exports
 from termlake.sources import csv_files
 
 # Texts made up for the test: the awkward cases of a CSV export.
@@ -62,19 +64,30 @@ def test_compressed_parts_are_read(spark, scratch):
     assert back == {i: (None if t in ("", "NA") else t) for i, t in enumerate(ODD_TEXTS)}
 
 
-def test_header_join_without_broadcast_gives_the_same_rows(spark, scratch):
-    first = spark.createDataFrame([(1, "one", True), (3, "three", None)], "id bigint, text string, flag boolean")
-    second = spark.createDataFrame([(False, "two", 2)], "flag boolean, text string, id bigint")
-    csv_files.write_csv(first.repartition(2), f"{scratch}/parts/a")
-    csv_files.write_csv(second, f"{scratch}/parts/b")
-    names = ["id", "text", "flag"]
-    broadcast = csv_files.read_csv_by_name(spark, f"{scratch}/parts/*", names)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        shuffled = csv_files.read_csv_by_name(spark, f"{scratch}/parts/*", names, broadcast_files_limit=0)
-        shuffled_rows = sorted(map(tuple, shuffled.collect()))
-        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert shuffled_rows == sorted(map(tuple, broadcast.collect()))
-    assert sorted(map(tuple, broadcast.collect())) == [("1", "one", "True"), ("2", "two", "False"), ("3", "three", None)]
+def test_the_last_column_of_a_wide_file_is_read(spark, scratch):
+    wide = spark.createDataFrame([tuple(range(30))], ", ".join(f"c{i} long" for i in range(30)))
+    path = csv_files.write_csv(wide, f"{scratch}/wide")
+    assert csv_files.read_csv_by_name(spark, path, ["c29", "c3", "none"]).collect() == [("29", "3", None)]
+
+
+def test_export_files_merge_by_their_own_headers(spark):
+    # Made-up export files: columns in other orders, quoted cells, a column that appears later.
+    files = [
+        ("t/snapshot/a.csv", 'key.id,value.name,meta.ts\n1,"a, ""b""\nc",2024-01-01T00:00:00.000Z\n2,two,\\N\n'),
+        ("t/changes/b1/part-0.csv", "meta.action,meta.ts,key.id,value.name\nU,2024-01-01T00:00:00.000Z,1,new\nD,2024-02-01T00:00:00.000Z,2,\\N\n"),
+        ("t/changes/b2/part-0.csv", "value.kind,meta.action,meta.ts,key.id\nk,U,2023-01-01 00:00:00.000000+00:00,3\nx,U,2023-01-01 00:00:00.000000+00:00,3\n"),
+        ("t/changes/b3/part-0.csv", "key.id,meta.ts,meta.action\n"),
+        ("other/snapshot/a.csv", "id\n9\n"),
+        ("t/changes/b4/part-0.csv", ""),
+    ]
+    columns = (
+        ColumnSpec("key_id", "integer", "bigint"),
+        ColumnSpec("value_name", "string", "string"),
+        ColumnSpec("value_kind", "string", "string"),
+        ColumnSpec("meta_ts", "string/date-time", "timestamp"),
+    )
+    merged = exports.merged_files(spark.createDataFrame(files, "path string, content string"), "t", columns)
+    rows = sorted(tuple(r) for r in merged.select("key_id", "value_name", "value_kind", "meta_action").collect())
+    assert rows == [(1, "new", None, "U"), (2, "two", None, None), (3, None, "x", "U")]
+    with pytest.raises(Exception, match="has no column key_id"):
+        exports.merged_files(spark.createDataFrame([("t/snapshot/a.csv", "id\n9\n")], "path string, content string"), "t", columns).collect()
