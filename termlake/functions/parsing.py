@@ -19,14 +19,12 @@ from termlake.functions.nulls import NULL_TOKENS, null_if_token
 TRUE_TEXTS = ("Yes", "True", "TRUE", "true", "1", "1.0")
 FALSE_TEXTS = ("No", "False", "FALSE", "false", "0", "0.0")
 
-INTEGER_FORM = r"^[+-]?[0-9]+$"
-NUMBER_FORM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# The two date-time styles of the export: 2024-01-02T03:04:05.678Z and
+INTEGER_FORM = r"^[+-]?[0-9]+\z"
+NUMBER_FORM = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The two date-time styles of the export, both UTC: 2024-01-02T03:04:05.678Z and
 # 2024-01-02 03:04:05.678000+00:00.
-ISO_Z_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
-ISO_OFFSET_FORM = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}[+-][0-9]{2}:[0-9]{2}$"
-)
+ISO_Z_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
+ISO_OFFSET_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\+00:00\z"
 ISO_Z_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 ISO_OFFSET_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
