@@ -19,12 +19,14 @@ task across the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.columns import ACTION, BATCH, EXPORT_FILE, KEY, LANDING_COLUMNS, LINE, TS, q
-from termlake.operators.ordered import with_position
+from termlake.operators.ordered import previous_value, running_sum, with_position
 
 SOURCE = "_source"
 _ORDER_TAG = "_order_tag"
@@ -167,7 +169,6 @@ def merge_counts(base: DataFrame, changes: DataFrame, result: DataFrame) -> Data
 
     Landing columns are not counted as columns.
     """
-    spark = base.sparkSession
 
     def width(df: DataFrame) -> int:
         return len([c for c in df.columns if c not in LANDING_COLUMNS])
@@ -192,7 +193,6 @@ def merge_counts(base: DataFrame, changes: DataFrame, result: DataFrame) -> Data
     total = counts.where(F.col("stage").isin("base", "changes")).agg(F.sum("n").alias("n")).select(
         F.lit("union").alias("stage"), "n", F.lit(union_width).alias("columns")
     )
-    del spark
     return counts.unionByName(total).select(
         "stage", F.col("n").cast("bigint").alias("rows"), F.col("columns").cast("int").alias("columns")
     )
@@ -250,41 +250,41 @@ def state_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] | None =
     )
 
 
-# Changed keys of one micro-batch are broadcast only up to this many; beyond it the merge
-# re-ranks the whole table instead.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def merge_into(
-    current: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str] | None = None,
-    broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT,
-) -> DataFrame:
+def merge_into(current: DataFrame, changes: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Upsert ``changes`` into a ``current`` table whose keys are already unique.
 
-    Only the keys the changes touch are re-ranked; every other row passes through without
-    a shuffle. The changed keys are broadcast when there are at most
-    ``broadcast_keys_limit`` of them, else the whole table goes through
-    :func:`merge_changes`. Landing columns are kept, so merging the same rows again
-    changes nothing.
+    Only the keys the changes touch are re-ranked. Spark broadcasts the changed keys where
+    they are few, and every other row then passes through without a shuffle. Landing columns
+    are kept, so merging the same rows again changes nothing.
     """
     keys = key_columns(changes, keys)
-    changed = changes.select(*[q(k) for k in keys]).distinct()
-    if changed.count() > broadcast_keys_limit:
-        return merge_changes(current, changes, keys, skip_empty=False, keep_landing=True)
-    small = F.broadcast(changed.select(*[q(k).alias(f"_k{i}") for i, k in enumerate(keys)]))
-    match = None
-    for i, k in enumerate(keys):
-        cond = q(k).eqNullSafe(F.col(f"_k{i}"))
-        match = cond if match is None else match & cond
-    touched = current.join(small, match, "left_semi")
-    untouched = current.join(small, match, "left_anti")
+    changed = changes.select(*[q(k).alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+    match = reduce(and_, [q(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    touched = current.join(changed, match, "left_semi")
+    untouched = current.join(changed, match, "left_anti")
     merged = merge_changes(touched, changes, keys, skip_empty=False, keep_landing=True)
     cols = list(current.columns) + [c for c in merged.columns if c not in current.columns]
     return untouched.unionByName(merged, allowMissingColumns=True).select(*[q(c) for c in cols])
 
 
+def history(base: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
+    """Every version of each record: ``version`` from 1, ``valid_from``, ``valid_to`` (null for
+    the newest) and the row's own values.
+
+    Rows with the same key and change time are one version, the one that would win a merge;
+    rows without a change time are left out.
+    """
+    rows = merge_ranked(base.where(q(TS).isNotNull()), changes.where(q(TS).isNotNull()), [key, TS])
+    rows = rows.drop(SOURCE, _ORDER_TAG, _ORDER_LINE, *LANDING_COLUMNS)
+    values = [c for c in rows.columns if c not in (key, TS)]
+    rows = rows.select(
+        q(key), q(TS).alias("valid_from"), (-F.unix_micros(q(TS))).alias("_back"), F.lit(1).alias("_one"), *[q(c) for c in values]
+    )
+    counted = running_sum(rows, [key], ["valid_from"], "_one", "version")
+    spans = previous_value(counted, [key], ["_back"], "valid_from", "valid_to")
+    return spans.select(q(key), F.col("version").cast("bigint").alias("version"), "valid_from", "valid_to", *[q(c) for c in values])
+
+
 def _winner_struct(df: DataFrame, record: Sequence[str]) -> Column:
     """A struct whose maximum over a key's rows is that key's merge winner (the record is
     its last field). Rows tying on every rank field are copies of one landed line."""

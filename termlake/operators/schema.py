@@ -297,6 +297,23 @@ def batch_schema_versions(batches: DataFrame, schemas: DataFrame) -> DataFrame:
     )
 
 
+def schemas_of_batches(batches: DataFrame, schemas: DataFrame) -> DataFrame:
+    """For each row of ``batches (table_name, batch, landed_at)``, the schema in force then.
+
+    That is the one fetched last at or before the landing, else the table's lowest version;
+    of equals, the higher version, then the higher id. All null for a table without a schema.
+    """
+    fits = F.col("s.fetched_at") <= F.col("landed_at")
+    newest = F.struct("s.fetched_at", "s.version", "s.schema_id")
+    oldest = F.struct(-F.col("s.version"), "s.schema_id", "s.fetched_at")
+    chosen = F.coalesce(
+        F.max_by("s", F.when(fits, newest)), F.max_by("s", oldest)
+    )
+    known = schemas.select("table_name", F.struct("schema_id", "version", "fetched_at").alias("s"))
+    found = batches.join(known, "table_name", "left").groupBy("table_name", "batch", "landed_at").agg(chosen.alias("s"))
+    return found.select("table_name", "batch", "landed_at", "s.*")
+
+
 def absent_columns(raw: DataFrame, table_name: str, declared: DataFrame, versions: DataFrame) -> DataFrame:
     """Declared value columns that are null (absent) in every row of a batch.
 

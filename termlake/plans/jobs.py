@@ -34,7 +34,7 @@ def _record_columns(landing: Landing, table_name: str, with_action: bool = True)
 def merged_table(spark: SparkSession, root: str, table_name: str, key_match: str = "prefix") -> DataFrame:
     """The snapshot with every landed change batch merged in, one row per key."""
     landing = Landing(spark, root)
-    merged = mg.merge_changes(landing.snapshot(table_name), landing.changes(table_name), key_match=key_match)
+    merged = mg.merge_changes(landing.snapshot(table_name), landing.changes(table_name), key_match=key_match, skip_empty=False)
     return merged.select(*[q(c) for c in _record_columns(landing, table_name)])
 
 
@@ -112,7 +112,7 @@ def merge_counts(spark: SparkSession, root: str) -> DataFrame:
     landing = Landing(spark, root)
     base = landing.snapshot(ENROLLMENTS)
     changes = landing.changes(ENROLLMENTS)
-    result = mg.merge_changes(base, changes)
+    result = mg.merge_changes(base, changes, skip_empty=False)
     return mg.merge_counts(base, changes, result)
 
 
@@ -121,13 +121,6 @@ def sort_by_key(spark: SparkSession, root: str) -> DataFrame:
     return mg.sort_by_key(merge_users(spark, root), position="position")
 
 
-def merge_empty_increment(spark: SparkSession, root: str, after: str = "2030-01-01 00:00:00") -> DataFrame:
-    """The enrollment snapshot merged with the changes after ``after``: none, so unchanged."""
-    landing = Landing(spark, root)
-    changes = landing.changes(ENROLLMENTS).where(q(TS) > instant_literal(after))
-    return mg.merge_changes(landing.snapshot(ENROLLMENTS), changes)
-
-
 # --- Typing and cleaning -------------------------------------------------------------
 
 
@@ -329,7 +322,7 @@ def tombstoned_keys(spark: SparkSession, root: str) -> DataFrame:
     landing = Landing(spark, root)
     frames = []
     for name in TABLE_NAMES:
-        merged = mg.merge_changes(landing.snapshot(name), landing.changes(name), keep_landing=True)
+        merged = mg.merge_changes(landing.snapshot(name), landing.changes(name), skip_empty=False, keep_landing=True)
         frames.append(
             mg.deleted_rows(merged).select(
                 F.lit(name).alias("table_name"), KEY_ID, F.col(TS).alias("deleted_ts"), BATCH
@@ -371,6 +364,51 @@ def state_diff(
     )
 
 
+def schema_versions_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The schema version each change batch was exported under, by its landing time."""
+    landing = Landing(spark, root)
+    batches = landing.all_change_events().select("table_name", BATCH).distinct()
+    return sch.schemas_of_batches(batches.withColumn("landed_at", zones.landed_at(F.col(BATCH))), landing.schemas())
+
+
+def section_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Who is enrolled in each live section, with section and user names."""
+    enrolled = live_enrollments(spark, root).select(
+        F.col(KEY_ID).alias("enrollment_id"),
+        F.col("value_course_section_id").alias("section_id"),
+        F.col("value_user_id").alias("user_id"),
+        F.col("value_type").alias("enrollment_type"),
+        F.col("value_workflow_state").alias("enrollment_state"),
+    )
+    sections = live_sections(spark, root).select(F.col(KEY_ID).alias("section_id"), F.col("value_name").alias("section_name"))
+    users = live_users(spark, root).select(F.col(KEY_ID).alias("user_id"), F.col("value_sortable_name").alias("user_name"))
+    return enrolled.join(sections, "section_id").join(users, "user_id").select(
+        "enrollment_id", "section_id", "section_name", "user_id", "user_name", "enrollment_type", "enrollment_state"
+    )
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Live enrollments whose user or section is deleted or was never exported."""
+    references = {"value_user_id": merge_users, "value_course_section_id": merge_sections}
+    pointers = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("referenced_id")) for c in references])
+    pointing = live_enrollments(spark, root).select(F.col(KEY_ID).alias("enrollment_id"), F.inline(pointers))
+    deleted = F.coalesce(F.col(ACTION) == "D", F.lit(False)).alias("deleted")
+    users, sections = (
+        merged(spark, root).select(F.lit(c).alias("column_name"), F.col(KEY_ID).alias("referenced_id"), deleted)
+        for c, merged in references.items()
+    )
+    found = pointing.where("referenced_id is not null").join(users.union(sections), ["column_name", "referenced_id"], "left")
+    return found.where("deleted is null or deleted").select(
+        "enrollment_id", "column_name", "referenced_id", F.when(F.col("deleted"), "deleted").otherwise("unknown").alias("reason")
+    )
+
+
+def enrollment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each enrollment with the span of time in which it was valid."""
+    landing = Landing(spark, root)
+    return mg.history(landing.snapshot(ENROLLMENTS), landing.changes(ENROLLMENTS))
+
+
 def null_token_report(spark: SparkSession, root: str) -> DataFrame:
     """Text cells erased by the null rule although they are not the export's own token."""
     landing = Landing(spark, root)

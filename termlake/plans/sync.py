@@ -15,6 +15,7 @@ The current copy keeps the winners' landing columns (``export_file``, ``batch``,
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -34,6 +35,7 @@ STATUS_SCHEMA = (
     "table_name string, term_tag string, mode string, since timestamp, changes_read bigint, "
     "rows_current bigint, status string"
 )
+logger = logging.getLogger(__name__)
 STORED_LANDING = (EXPORT_FILE, BATCH, LINE)
 
 
@@ -78,6 +80,12 @@ def stored(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*out)
 
 
+def with_declared(df: DataFrame, landing: Landing, table: str) -> DataFrame:
+    """``df`` with a null column for each one its schema has gained since it was written."""
+    gained = [c for c in landing.columns(table) if c.name not in df.columns]
+    return df.withColumns({c.name: F.lit(None).cast(c.spark_type) for c in gained})
+
+
 def cursor_since(cursors: DataFrame, table: str, term_tag: str) -> dt.datetime | None:
     row = (
         cursors.where((F.col("table_name") == table) & (F.col("term_tag") == term_tag))
@@ -101,6 +109,18 @@ class SyncResult:
     current: DataFrame | None
 
 
+def new_status(table: str, term: TermAt) -> dict:
+    return {
+        "table_name": table,
+        "term_tag": term.term_tag,
+        "mode": "skipped",
+        "since": None,
+        "changes_read": 0,
+        "rows_current": 0,
+        "status": "ok",
+    }
+
+
 def sync_one(
     spark: SparkSession,
     landing: Landing,
@@ -110,17 +130,13 @@ def sync_one(
     run_id: int,
     force_snapshot: bool = False,
     overwrite_archive: bool = True,
+    status: dict | None = None,
 ) -> SyncResult:
-    """One table's sync at ``term``; writes current, archive, staging and cursor."""
-    status = {
-        "table_name": table,
-        "term_tag": term.term_tag,
-        "mode": "skipped",
-        "since": None,
-        "changes_read": 0,
-        "rows_current": 0,
-        "status": "ok",
-    }
+    """One table's sync at ``term``; writes current, archive, staging and cursor.
+
+    ``status`` is filled as the run goes on, so that it tells how far a failed one came.
+    """
+    status = new_status(table, term) if status is None else status
     if not term.in_term:
         return SyncResult(status, None)
     columns = record_columns(landing, table)
@@ -143,7 +159,7 @@ def sync_one(
         if base is None:
             base = stored(landing.snapshot(table), columns)
         if status["changes_read"] == 0:
-            merged = base
+            merged = stored(with_declared(base, landing, table), columns)
         else:
             merged = stored(mg.merge_changes(base, staged, keep_landing=True), columns)
         cpath = lake.write_current(merged, table, run_id)
@@ -170,19 +186,13 @@ def sync_all(
     run_id = new_run_id()
     rows = []
     for table in tables:
+        status = new_status(table, term)
+        rows.append(status)
         try:
-            rows.append(sync_one(spark, landing, lake, table, term, run_id).status)
+            sync_one(spark, landing, lake, table, term, run_id, status=status)
         except Exception:
-            status = {
-                "table_name": table,
-                "term_tag": term.term_tag,
-                "mode": "failed",
-                "since": None,
-                "changes_read": 0,
-                "rows_current": 0,
-                "status": "failed",
-            }
-            rows.append(status)
+            logger.exception("sync of %s failed", table)
+            status.update(status="failed", changes_read=0, rows_current=0)
     return spark.createDataFrame([Row(**r) for r in rows], STATUS_SCHEMA)
 
 
