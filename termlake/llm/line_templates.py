@@ -5,8 +5,10 @@ words, where a word with a digit in it counts as a variable field. Below such a
 template is a line with its fields open: all words with digits, and in longer lines also a
 quarter of the line at one of seven places, so that a name or title may vary.
 
-A template is boilerplate if many documents hold it that are otherwise different. Copies of
-one document share all of their lines too, but those are a matter for deduplication.
+A template is boilerplate if many documents hold it that are otherwise different, however
+many copies of them there are. Copies of one document, exact or near, share all of their lines
+too, but those are a matter for deduplication: they count as one document. They are told by
+least hashes of their word triples, taken in bands, of which near copies share at least one.
 """
 
 from __future__ import annotations
@@ -25,21 +27,34 @@ from termlake.llm.tables import column, free_name, stored, with_new_text
 LEADING_WORDS = 2
 #: Lines with fewer words have no open quarter.
 LEAST_WORDS = 8
-#: Different documents that make a template boilerplate, and their least share of all that
-#: hold it; the rest are copies.
-DOCUMENTS, SHARE = 10, 0.1
+#: Different documents that make a template boilerplate.
+DOCUMENTS = 10
+#: Texts with 6% of their word triples changed share a given band with a chance of 78%, texts
+#: with 5% of them in common share any with one of 1 in 20,000.
+BANDS, BAND_HASHES = 8, 4
 
 _DIGIT = np.zeros(256, bool)
 _DIGIT[list(b"0123456789")] = True
 _FIELD = mix(np.array([0x2A], np.uint64))[0]
-_LINES = "doc long, at long, content long, first boolean, leaf long, templates array<long>"
+_MULTIPLIERS = mix(np.arange(1, BANDS * BAND_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+_LINES = "doc long, at long, content long, first boolean, leaf long, templates array<long>, bands array<long>"
+
+
+def _bands(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A row of bands for each text; ``first`` has each text's first word, and the end."""
+    at = np.arange(len(words))
+    triples = SpanHash(words)(at, np.minimum(at + 3, np.repeat(first[1:], np.diff(first))))
+    bands = np.repeat(mix(np.arange(1, BANDS + 1, dtype=np.uint64))[None], len(first) - 1, axis=0)
+    for i, multiplier in enumerate(_MULTIPLIERS if len(words) else []):
+        bands[:, i % BANDS] = mix(bands[:, i % BANDS] + np.minimum.reduceat(triples * multiplier, first[:-1]))
+    return bands
 
 
 def parse(texts: Texts) -> dict[str, np.ndarray]:
     """The tree's leaf and the templates of every line that has words.
 
-    ``content`` is one number for the whole text, the least hash of its words: copies share
-    it, different texts hardly ever do.
+    ``content`` is a digest of all the text's words. ``bands`` has a row for each text that
+    has words.
     """
     starts, ends, owner = texts.lines()
     number = np.arange(len(owner)) - np.searchsorted(owner, owner)
@@ -48,10 +63,8 @@ def parse(texts: Texts) -> dict[str, np.ndarray]:
     low, high, owner, number = low[held], high[held], owner[held], number[held]
 
     words = texts.span_hash()(texts.starts, texts.ends)
-    content = np.zeros(texts.n, np.uint64)
-    filled = texts.n_words > 0
-    if len(words):
-        content[filled] = np.minimum.reduceat(words, texts.first[:-1][filled])
+    content = SpanHash(words)(texts.first[:-1], texts.first[1:])
+    bands = _bands(words, np.append(texts.first[:-1][texts.n_words > 0], len(words)))
     digits = np.concatenate([[0], np.cumsum(_DIGIT[texts.data])])
     words[digits[texts.ends] > digits[texts.starts]] = _FIELD
 
@@ -66,7 +79,13 @@ def parse(texts: Texts) -> dict[str, np.ndarray]:
     _, once = np.unique(np.stack([owner.astype(np.uint64), whole]), axis=1, return_index=True)
     first = np.zeros(len(n), bool)
     first[once] = True
-    return {"text": owner, "line": number, "content": content[owner], "first": first, "leaf": leaf, "templates": np.stack(templates, 1)}
+    return {"text": owner, "line": number, "content": content[owner], "first": first, "leaf": leaf, "templates": np.stack(templates, 1), "bands": bands}
+
+
+def _lists(rows: np.ndarray, held: np.ndarray) -> pa.Array:
+    """The rows as lists, one for each place that is ``held``; the other places are empty."""
+    ends = np.concatenate([[0], np.cumsum(held * rows.shape[1])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.reshape(-1).view(np.int64)))
 
 
 def _lines(keyed: DataFrame) -> DataFrame:
@@ -76,14 +95,22 @@ def _lines(keyed: DataFrame) -> DataFrame:
             for first, texts in runs(batch.column(2)):
                 found = parse(texts)
                 own, templates = first + found["text"], found["templates"]
-                ends = np.arange(0, templates.size + 1, templates.shape[1], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(templates.reshape(-1).view(np.int64)))
+                opens = np.diff(found["text"], prepend=-1) > 0  # the text's bands go with its first line
+                lists = [_lists(templates, np.ones(len(own), bool)), _lists(found["bands"], opens)]
                 columns = [doc[own], check[own] + found["line"], found["content"].view(np.int64), found["first"], found["leaf"].view(np.int64)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), lists], [f.split()[0] for f in _LINES.split(", ")])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), *lists], [f.split()[0] for f in _LINES.split(", ")])
 
     return keyed.mapInArrow(scan, _LINES)
 
 
+def _originals(lines: DataFrame) -> DataFrame:
+    """``content, original`` of the contents that have near copies: the same for all of them."""
+    bands = lines.where(F.size("bands") > 0).select("content", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("content").alias("least"), F.max("content").alias("most"))
+    shared = stored(shared.where("least < most").select("band", "least"), "shared-bands")
+    return bands.join(shared, "band").groupBy("content").agg(F.min("least").alias("original"))
+
+
 def boilerplate(keyed: DataFrame) -> DataFrame:
     """``doc, at`` of the boilerplate lines in the texts of ``keyed (doc, check, text)``."""
     lines = stored(_lines(keyed), "lines")
@@ -91,9 +118,10 @@ def boilerplate(keyed: DataFrame) -> DataFrame:
     near = lines.join(busy, "leaf", "left_semi").select(
         "doc", "at", "content", "first", F.explode(F.array_distinct("templates")).alias("template")
     )
-    contents = near.where("first").groupBy("template", "content").count()
-    recurring = contents.groupBy("template").agg(F.count(F.lit(1)).alias("different"), F.sum("count").alias("all"))
-    recurring = recurring.where((F.col("different") >= DOCUMENTS) & (F.col("different") >= SHARE * F.col("all")))
+    contents = near.where("first").select("template", "content").distinct()
+    originals = contents.join(stored(_originals(lines), "originals"), "content", "left")
+    different = originals.select("template", F.coalesce("original", "content").alias("original")).distinct()
+    recurring = different.groupBy("template").count().where(F.col("count") >= DOCUMENTS)
     return near.join(recurring, "template", "left_semi").select("doc", "at").distinct()
 
 

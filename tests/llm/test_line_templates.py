@@ -36,5 +36,35 @@ def test_recurring_templates_go_and_everything_else_stays(spark):
     assert {r["gone"] for r in found.collect() if r["doc_id"] is not None and r["doc_id"] >= 100} == {0}
 
 
+def test_a_line_of_different_documents_goes_however_many_copies_hold_it(spark):
+    rng = random.Random(6)
+    line = "All rights reserved by the authors"
+    texts = [f"{prose(rng, 60)}\n{line}" for _ in range(20)]
+    texts += [texts[0]] * 600
+    found = line_templates.without_boilerplate(made(spark, list(enumerate(texts))), dropped="gone").collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {i: t.split("\n")[0] for i, t in enumerate(texts)}
+
+
+def test_near_copies_count_as_one_document(spark):
+    rng = random.Random(7)
+    lines = [prose(rng).split() for _ in range(20)]
+    texts = []
+    for i in range(400):
+        changed = [list(words) for words in lines]
+        for _ in range(3):
+            rng.choice(changed)[rng.randrange(12)] = f"changed{i}"
+        texts.append("\n".join(map(" ".join, changed)))
+    found = line_templates.without_boilerplate(made(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(texts))
+
+
+def test_texts_with_the_same_least_word_are_different(spark):
+    rng = random.Random(8)
+    words = [prose(rng, 1) for _ in range(40)]  # all texts have all of these words
+    texts = ["\n".join([" ".join(rng.sample(words, 40)), "Printed on recycled paper"]) for _ in range(30)]
+    found = line_templates.without_boilerplate(made(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {i: t.split("\n")[0] for i, t in enumerate(texts)}
+
+
 def test_no_documents(spark):
     assert line_templates.without_boilerplate(made(spark, []).where("false")).count() == 0
