@@ -39,7 +39,9 @@ TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "Господин"],
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа"],
 }
-_NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+_NAME = r"\p{Lu}[\p{L}'’-]++"
+#: A digit may follow a name: a footnote's number, or that of a user.
+_NAME_ENDS = r"(?!\p{L})"
 _TITLED = rf"(?=[\p{{Lu}}г]){_ALONE}(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {_NAME}(?: {_NAME})?"
 
 # Surrogate names are put together from syllables, so that there are enough of them; the
@@ -209,7 +211,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     clean = docs.where(~private)
     held = stored(docs.where(private).withColumn(names, _names(column(text))), "private-documents")
     known = F.flatten(F.transform(column(names), lambda n: F.array(n["raw"], F.upper(n["raw"]))))
-    with_names = F.concat(F.lit(f"{_FOUND}|{_ALONE}(?:"), F.array_join(known, "|"), F.lit(f"){_ENDS}"))
+    with_names = F.concat(F.lit(f"{_FOUND}|{_ALONE}(?:"), F.array_join(known, "|"), F.lit(f"){_NAME_ENDS}"))
     held = held.withColumn(pattern, F.when(F.size(column(names)) > 0, with_names).otherwise(F.lit(_FOUND)))
     held = held.withColumn(found, F.regexp_extract_all(column(text), column(pattern), F.lit(0)))
     held = held.withColumn(digest, F.sha2(column(text), 256))
@@ -226,9 +228,10 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     by_text = replaced.groupBy(F.col("digest").alias(f"{digest}_of")).agg(F.map_from_entries(F.collect_list("swap")).alias(swaps))
 
     # Between n matches lie n + 1 pieces of text; each match but the last piece's follows one.
+    # A match without a surrogate stays as it is.
     pieces = F.split(column(text), column(pattern), -1)
     woven = F.zip_with(
-        pieces, column(found), lambda piece, raw: F.concat(piece, F.coalesce(F.element_at(column(swaps), raw), F.lit("")))
+        pieces, column(found), lambda piece, raw: F.concat(piece, F.coalesce(F.element_at(column(swaps), raw), raw, F.lit("")))
     )
-    replaced_docs = held.join(by_text, column(digest) == column(f"{digest}_of")).withColumn(found, F.array_join(woven, ""))
+    replaced_docs = held.join(by_text, column(digest) == column(f"{digest}_of"), "left").withColumn(found, F.array_join(woven, ""))
     return clean.union(with_new_text(replaced_docs, text, found).select(*map(column, docs.columns)))

@@ -55,6 +55,14 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert replaced(spark, texts, "another key")[0] != new[0]
 
 
+def test_a_name_may_be_long_or_end_in_a_digit(spark):
+    # Names made up for the test.
+    texts = ["Mr Smith2 wrote this, says Smith.", f"Mrs Ann{'a' * 50} left", "Herr Maier"]
+    new = replaced(spark, texts)
+    name = re.fullmatch(r"Mr ([A-Z][a-z]+)2 wrote this, says \1\.", new[0])[1]
+    assert name != "Smith" and re.fullmatch("Mrs [A-Z][a-z]+ left", new[1]) and "aaaa" not in new[1] and "Maier" not in new[2]
+
+
 def test_no_two_entities_share_a_surrogate(spark):
     entities = spark.createDataFrame([("ip", f"10.0.{i // 250}.{i % 250}") for i in range(3000)] + [("male", f"name{i}") for i in range(3000)], "kind string, entity string")
     found = pii.surrogates(entities, "k").collect()
