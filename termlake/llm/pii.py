@@ -24,7 +24,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: at the next character, and the search stays linear in texts without spaces.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": r"(?=[pPtTsSaA])" + _ALONE + r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,512}",
+    "secret": r"(?=[pPtTsSaA])" + _ALONE + r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{8,512}",
     "ip": r"(?=\d)" + _ALONE + rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)" + _ENDS,
     "iban": r"(?=[A-Z])" + _ALONE + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _ENDS,
     "card": r"(?=\d)" + _ALONE + r"\d{4}(?:[ -]?\d{4}){3}" + _ENDS,
@@ -100,7 +100,12 @@ def _entity(kind: Column, raw: Column) -> Column:
 
 
 def _candidate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
-    """The surrogate of an entity at its nth attempt, drawn from a keyed digest."""
+    """The surrogate of an entity at its nth attempt, drawn from a keyed digest.
+
+    Later attempts draw longer ones, since a short form may have fewer surrogates than entities.
+    """
+    more = attempt // 4
+    longer = F.concat(entity, F.lit("0" * more))
     seed = F.concat_ws("\x1f", F.lit(key), kind, entity, F.lit(str(attempt)))
     digest = F.sha2(seed, 512)
     hexadecimal = entity.rlike("^[0-9a-f]+$")
@@ -127,7 +132,7 @@ def _candidate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
     # Cards keep their first digit, which names the issuer, and end in a valid check digit.
-    body = F.concat(F.left(entity, F.lit(1)), F.substr(disguise(entity), F.lit(2), F.length(entity) - 2))
+    body = F.concat(F.left(entity, F.lit(1)), F.substr(disguise(longer), F.lit(2), F.length(longer) - 2))
     doubled = F.transform(
         F.split(F.reverse(body), ""),
         lambda c, i: F.when(i % 2 == 0, c.cast("int") * 2 - F.when(c.cast("int") > 4, 9).otherwise(0)).otherwise(c.cast("int")),
@@ -138,18 +143,19 @@ def _candidate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     cyrillic = entity.rlike(r"\p{IsCyrillic}")
 
     def name(script: str) -> Column:
-        drawn_parts = [F.element_at(syllables[script], drawn(F.lit(i)) % 16 + 1) for i in range(4 + attempt // 4)]
+        drawn_parts = [F.element_at(syllables[script], drawn(F.lit(i)) % 16 + 1) for i in range(4 + more)]
         ending = reduce(lambda c, kv: c.when(kind == kv[0], F.lit(kv[1])), _ENDINGS[script].items(), F.when(F.lit(False), ""))
         return F.concat(*drawn_parts, ending)
 
-    octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (drawn(i) % 254 + 1).cast("string")), ".")
+    octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3 + more)), lambda i: (drawn(i) % 254 + 1).cast("string")), ".")
+    host = F.concat(*[pick("abcdefghijklmnopqrstuvwxyz", F.lit(70 + i)) for i in range(1 + more)])
     return (
         F.when(kind == "card", F.concat(body, check.cast("string")))
         .when(kind == "ip", octets)
-        .when(kind == "iban", F.concat(F.left(entity, F.lit(2)), disguise(F.substr(entity, F.lit(3)))))
-        .when(kind == "email", F.concat(disguise(F.substring_index(entity, "@", 1)), F.lit("@"), pick("abcdefghijklmnopqrstuvwxyz", F.lit(70)), F.lit(".example.com")))
+        .when(kind == "iban", F.concat(F.left(entity, F.lit(2)), disguise(F.substr(longer, F.lit(3)))))
+        .when(kind == "email", F.concat(disguise(F.substring_index(entity, "@", 1)), F.lit("@"), host, F.lit(".example.com")))
         .when(kind.isin("male", "female", "family"), F.when(cyrillic, name("cyrillic")).otherwise(name("latin")))
-        .otherwise(disguise(entity))
+        .otherwise(disguise(longer))
     )
 
 
@@ -176,15 +182,16 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _in_form(kind: Column, raw: Column, surrogate: Column) -> Column:
     """The surrogate with the punctuation, country code and case of the text it replaces."""
-    digits = F.length(_digits(raw))
-    numbers = F.concat(F.left(_digits(raw), F.greatest(digits - F.length(surrogate), F.lit(0))), surrogate)
+    country = F.left(_digits(raw), F.greatest(F.length(_digits(raw)) - 10, F.lit(0)))
+    numbers = F.concat(F.when(kind == "phone", country).otherwise(F.lit("")), surrogate)
 
     def laid_out(filler: Column, holes: str) -> Column:
         def one(c: Column, i: Column) -> Column:
             before = F.regexp_replace(F.left(raw, i + 1), f"[^{holes}]", "")
             return F.when(c.rlike(f"[{holes}]"), F.substr(filler, F.length(before), F.lit(1))).otherwise(c)
 
-        return F.array_join(F.transform(F.split(raw, ""), one), "")
+        rest = F.substr(filler, F.length(F.regexp_replace(raw, f"[^{holes}]", "")) + 1)
+        return F.concat(F.array_join(F.transform(F.split(raw, ""), one), ""), rest)
 
     cased = F.when(raw == F.upper(raw), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     return (

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from termlake.llm import pii
 
 SCHEMA = "doc_id long, text string, found string, n_chars long"
@@ -70,5 +72,26 @@ def test_no_two_entities_share_a_surrogate(spark):
     assert not {(r["kind"], r["surrogate"]) for r in found} & {(r["kind"], r["entity"]) for r in found}
 
 
+def test_forms_with_fewer_surrogates_than_entities_get_longer_ones(spark):
+    # Entities made up for the test: 900 addresses with one letter before the @, and all
+    # secrets of one digit and seven lines.
+    rows = [("email", f"a@host{i}.com") for i in range(900)] + [("secret", f"{i}_______") for i in range(10)]
+    found = pii.surrogates(spark.createDataFrame(rows, "kind string, entity string"), "k").collect()
+    assert {(r["kind"], r["entity"]) for r in found} == set(rows)
+    new = {(r["kind"], r["surrogate"]) for r in found}
+    assert len(new) == len(rows) and not new & set(rows)
+
+
+def test_a_longer_surrogate_is_written_out_whole(spark):
+    made_up = [("phone", "+1 212-555-0100", "98765432101"), ("card", "4111 1111 1111 1111", "41234567890123456")]
+    rows = spark.createDataFrame(made_up, "kind string, raw string, new string")
+    got = [r[0] for r in rows.select(pii._in_form(F.col("kind"), F.col("raw"), F.col("new"))).collect()]
+    assert got == ["+1 987-654-32101", "4123 4567 8901 23456"]
+
+
+def test_a_blank_in_a_form_is_no_secret(spark):
+    assert replaced(spark, ["Password: ________"]) == {0: "Password: ________"}
+
+
 def test_no_documents(spark):
     assert pii.pseudonymised(spark.createDataFrame([], SCHEMA), "k").count() == 0
