@@ -20,11 +20,22 @@ from termlake.llm.tables import column, free_name, stored, with_new_text
 _ALONE, _ENDS = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# A secret's value runs to its closing quote, or else to white space; signs that end a sentence
+# or bracket are left out there. It has eight characters or more, and a letter or digit.
+_CLOSING = r".,;:!?)\]}>"
+_QUOTED = "|".join(
+    rf"{q}(?=[^{q}\r\n]{{8}})(?=[^{q}\r\n\p{{L}}\d]*+[\p{{L}}\d])[^{q}\r\n]++{q}" for q in "\"'"
+)
+_PLAIN = (
+    rf"[\"']?(?=[^\s\"']{{7,}}?[^\s\"'{_CLOSING}])(?=[^\s\"'\p{{L}}\d]*+[\p{{L}}\d])"
+    rf"(?:[^\s\"'{_CLOSING}]|[{_CLOSING}]++(?=[^\s\"'])|(?<=[\p{{L}}\d])[\"'](?=[\p{{L}}\d]))++"
+)
+
 #: What is looked for, the first that matches at a place winning. Each begins with a cheap look
 #: at the next character, and the search stays linear in texts without spaces.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
-    "secret": r"(?=[pPtTsSaA])" + _ALONE + r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{8,512}",
+    "secret": r"(?=[pPtTsSaA])" + _ALONE + r"(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}" + f"(?:{_QUOTED}|{_PLAIN})",
     "ip": r"(?=\d)" + _ALONE + rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)" + _ENDS,
     "iban": r"(?=[A-Z])" + _ALONE + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?" + _ENDS,
     "card": r"(?=\d)" + _ALONE + r"\d{4}(?:[ -]?\d{4}){3}" + _ENDS,
@@ -79,6 +90,10 @@ def _secret_lead(raw: Column) -> Column:
     return F.regexp_extract(raw, r"^[^=:]*[=:]\s*[\"']?", 0)
 
 
+def _secret_end(raw: Column) -> Column:
+    return F.regexp_extract(raw, r"[\"']?$", 0)
+
+
 def _kind(raw: Column) -> Column:
     """Which pattern a match belongs to; null for a name."""
     kind = F.lit(None).cast("string")
@@ -93,7 +108,7 @@ def _entity(kind: Column, raw: Column) -> Column:
         F.when(kind == "phone", F.right(_digits(raw), F.lit(10)))
         .when(kind.isin("card", "national_id"), _digits(raw))
         .when(kind == "iban", F.replace(raw, F.lit(" "), F.lit("")))
-        .when(kind == "secret", F.substr(raw, F.length(_secret_lead(raw)) + 1))
+        .when(kind == "secret", F.substr(raw, F.length(_secret_lead(raw)) + 1, F.length(raw) - F.length(_secret_lead(raw)) - F.length(_secret_end(raw))))
         .when(kind == "ip", raw)
         .otherwise(F.lower(raw))
     )
@@ -197,7 +212,7 @@ def _in_form(kind: Column, raw: Column, surrogate: Column) -> Column:
     return (
         F.when(kind.isin("phone", "card", "national_id"), laid_out(numbers, "0-9"))
         .when(kind == "iban", laid_out(surrogate, "A-Z0-9"))
-        .when(kind == "secret", F.concat(_secret_lead(raw), surrogate))
+        .when(kind == "secret", F.concat(_secret_lead(raw), surrogate, _secret_end(raw)))
         .when(kind.isin("male", "female", "family"), cased)
         .otherwise(surrogate)
     )

@@ -93,5 +93,17 @@ def test_a_blank_in_a_form_is_no_secret(spark):
     assert replaced(spark, ["Password: ________"]) == {0: "Password: ________"}
 
 
+def test_secrets_are_replaced_whole(spark):
+    # Secrets made up for the test.
+    web, long, phrase = "eyJhbGciOi.eyJzdWIi.SflKxw", "k3Y" * 30_000, "correct horse battery"
+    texts = [f"token = {web}, then", f"api_key={long} end", f'password: "{phrase}" and "more"', f"(token: '{web}')", "secret: p@ss!w0rd#1$x."]
+    new = replaced(spark, texts)
+    first = re.fullmatch(r"token = (\w{10}\.\w{8}\.\w{6}), then", new[0])[1]
+    assert not set(first.split(".")) & set(web.split(".")) and new[3] == f"(token: '{first}')"
+    assert re.fullmatch(r"api_key=\w{90000} end", new[1]) and "k3Yk3Y" not in new[1]
+    assert re.fullmatch(r'password: "[a-z]{7} [a-z]{5} [a-z]{7}" and "more"', new[2]) and not set(phrase.split()) & set(re.findall("[a-z]+", new[2]))
+    assert re.fullmatch(r"secret: \w@\w\w!\w\d\w\w#\d\$\w\.", new[4]) and new[4] != texts[4]
+
+
 def test_no_documents(spark):
     assert pii.pseudonymised(spark.createDataFrame([], SCHEMA), "k").count() == 0
