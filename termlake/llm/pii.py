@@ -50,7 +50,8 @@ TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "Господин"],
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа"],
 }
-_NAME = r"\p{Lu}[\p{L}'’-]++"
+# Apostrophes and hyphens belong to a name between letters, but not the 's of a possessive.
+_NAME = r"\p{Lu}(?:\p{L}|(?!['’][sS](?!\p{L}))['’-](?=\p{L}))++"
 #: A digit may follow a name: a footnote's number, or that of a user.
 _NAME_ENDS = r"(?!\p{L})"
 _TITLED = rf"(?=[\p{{Lu}}г]){_ALONE}(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {_NAME}(?: {_NAME})?"
@@ -233,6 +234,7 @@ def pseudonymised(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     clean = docs.where(~private)
     held = stored(docs.where(private).withColumn(names, _names(column(text))), "private-documents")
     known = F.flatten(F.transform(column(names), lambda n: F.array(n["raw"], F.upper(n["raw"]))))
+    known = F.sort_array(known, asc=False)  # a longer name before the one it begins with
     with_names = F.concat(F.lit(f"{_FOUND}|{_ALONE}(?:"), F.array_join(known, "|"), F.lit(f"){_NAME_ENDS}"))
     held = held.withColumn(pattern, F.when(F.size(column(names)) > 0, with_names).otherwise(F.lit(_FOUND)))
     held = held.withColumn(found, F.regexp_extract_all(column(text), column(pattern), F.lit(0)))

@@ -105,5 +105,14 @@ def test_secrets_are_replaced_whole(spark):
     assert re.fullmatch(r"secret: \w@\w\w!\w\d\w\w#\d\$\w\.", new[4]) and new[4] != texts[4]
 
 
+def test_a_possessive_is_no_part_of_the_name(spark):
+    # Names made up for the test.
+    new = replaced(spark, ["Mr Smith's car. Smith left, Mr Smith’s too.", "Mrs O'Hara-Lee and Mr O'Hara; O'Hara-Lee left"])
+    name = re.fullmatch(r"Mr (\w+)'s car\. \1 left, Mr \1’s too\.", new[0])[1]
+    assert name != "Smith"
+    both = re.fullmatch(r"Mrs (\w+) and Mr (\w+); \1 left", new[1]).groups()
+    assert both[0] != both[1]
+
+
 def test_no_documents(spark):
     assert pii.pseudonymised(spark.createDataFrame([], SCHEMA), "k").count() == 0
