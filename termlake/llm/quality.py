@@ -32,8 +32,6 @@ RATIOS = {
 }
 #: A text is rejected this many spreads above its group's median.
 SPREADS = 3.0
-#: Groups with fewer texts use the merged sketches of their language.
-LEAST_TEXTS = 100
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -115,25 +113,14 @@ def fences(sketched: DataFrame) -> DataFrame:
     the median. Junk raises high quantiles, not these, while it is under half of a group.
     """
 
-    def quantiles(by: list[str]) -> DataFrame:
-        merged = sketched.groupBy(*by).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RATIOS]
-        )
-        levels = F.array(F.lit(0.1), F.lit(0.5))
-        return merged.select(
-            *by, "n", F.struct(*[F.kll_sketch_get_quantile_double(r, levels).alias(r) for r in RATIOS]).alias("q")
-        )
-
-    own = quantiles(["lang", "source"]).alias("own")
-    wide = quantiles(["lang"]).select(F.col("lang").alias("wide_lang"), F.col("q").alias("wide_q"))
-    q = F.when(F.col("n") >= LEAST_TEXTS, F.col("q")).otherwise(F.col("wide_q"))
+    levels = F.array(F.lit(0.1), F.lit(0.5))
+    merged = sketched.groupBy("lang", "source").agg(*[F.kll_merge_agg_double(r).alias(r) for r in RATIOS])
+    q = {r: F.kll_sketch_get_quantile_double(r, levels) for r in RATIOS}
     limit = [
         (q[r][1] + SPREADS * F.greatest(q[r][1] - q[r][0], F.lit(least))).alias(r)
         for r, (_, least) in RATIOS.items()
     ]
-    return own.join(wide, F.col("lang").eqNullSafe(F.col("wide_lang"))).select(
-        "lang", "source", F.struct(*limit).alias("most")
-    )
+    return merged.select("lang", "source", F.struct(*limit).alias("most"))
 
 
 def with_verdict(

@@ -55,6 +55,14 @@ def test_outliers_of_their_own_source_go_and_clean_texts_stay(spark):
     assert {r["marks"] for r in good.collect()} == {"own", None}
 
 
+def test_a_small_source_is_judged_by_its_own_habits(spark):
+    rows = [(i, prose(i), "en", "plain", None) for i in range(120)]
+    rows += [(200 + i, prose(i).replace(" ", " | "), "en", "tables", None) for i in range(20)]
+    rows += [(300, prose(300).replace(" ", " | | | "), "en", "tables", None)]
+    kept = {r["doc_id"]: r["kept"] for r in quality.quality_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [i for i, ok in kept.items() if not ok] == [300]
+
+
 def test_an_empty_table_gives_an_empty_report(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.quality_report(docs).count() == 0
