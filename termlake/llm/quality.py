@@ -23,10 +23,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MARKS = T.StructType([T.StructField(c, T.LongType()) for c in COUNTS])
 
 #: What is compared with the group: each ratio with the least spread that counts as one.
-#: Without it, a group whose texts are all alike would reject the first that differs.
+#: Without it, a group whose texts are all alike would reject the first that differs. Good
+#: texts repeat up to 28% of their words even where most repeat none.
 RATIOS = {
     "symbols": ("n_symbols / greatest(word_chars, 1)", 0.01),
-    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.15),
+    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.1),
     "dup_lines": ("n_dup_lines / greatest(n_words, 1)", 0.02),
     "word_length": ("word_chars / greatest(n_words, 1)", 1.0),
 }

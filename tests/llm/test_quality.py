@@ -63,6 +63,13 @@ def test_a_small_source_is_judged_by_its_own_habits(spark):
     assert [i for i, ok in kept.items() if not ok] == [300]
 
 
+def test_a_repetitive_text_goes_from_a_source_without_repeats(spark):
+    rows = [(i, prose(i), "en", "plain", None) for i in range(120)]
+    rows += [(200, prose(200) + " one two three four five" * 8, "en", "plain", None)]  # 40 of 100 words
+    kept = {r["doc_id"]: r["kept"] for r in quality.quality_report(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [i for i, ok in kept.items() if not ok] == [200]
+
+
 def test_an_empty_table_gives_an_empty_report(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.quality_report(docs).count() == 0
