@@ -54,17 +54,22 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.bitwise_or.reduce(bits, initial=np.uint64(0)).astype(np.int64))
 
 
-def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row."""
+def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", digest: str | None = None) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (long) of every row.
+
+    ``digest`` names a column to add, the XXH64 of the text, which tells rows apart that
+    share an id.
+    """
+    extra = [digest] if digest else []
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = column_bytes(batch.column(1))
             found = [fingerprint(data[a:b].tobytes()) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64()), *batch.columns[2:]], ["doc_id", "fingerprint", *extra])
 
-    rows = docs.select(column(doc_id).cast("bigint").alias("doc_id"), column(text).alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, fingerprint long")
+    rows = docs.select(column(doc_id).cast("bigint").alias("doc_id"), column(text).alias("text"), *[F.xxhash64(column(text)).alias(c) for c in extra])
+    return rows.mapInArrow(scan, ", ".join(f"{c} long" for c in ["doc_id", "fingerprint", *extra]))
 
 
 def _with_grid_point(prints: DataFrame) -> DataFrame:
@@ -110,14 +115,15 @@ def links(prints: DataFrame) -> DataFrame:
     return met.where(F.size("fps") > 1).select(F.explode("fps").alias("a"), F.array_min("fps").alias("b")).where("a != b")
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (long) and ``component_id``.
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", digest: str | None = None) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint`` (long) and ``component_id``, and
+    ``digest`` as in ``fingerprints``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints that differ in
     at most two bits, null only if no document of the group has an id. Texts without words,
     null ones included, have fingerprint 0.
     """
-    rows = stored(fingerprints(docs, doc_id, text), "fingerprints")
+    rows = stored(fingerprints(docs, doc_id, text, digest), "fingerprints")
     prints = rows.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("least_id"))
     roots = components(links(prints.select("fp")))
     rooted = stored(
@@ -126,7 +132,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     )
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
     named = rooted.join(least, "root").select("fp", "component_id")
-    return rows.join(named, F.col("fingerprint") == F.col("fp")).select("doc_id", "fingerprint", "component_id")
+    return rows.join(named, F.col("fingerprint") == F.col("fp")).select(
+        "doc_id", "fingerprint", "component_id", *([digest] if digest else [])
+    )
 
 
 def hex_digits(fp: Column) -> Column:
@@ -138,8 +146,10 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each group, the row with the smallest id stays.
 
     Rows without an id stay, and so do all rows that repeat the smallest id, since nothing
-    says which of them is meant.
+    says which of them is meant. Of rows that repeat another id, only the near copies go.
     """
-    gone_id = free_name(docs.columns, "gone_id")
-    gone = near_duplicate_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias(gone_id))
-    return docs.join(gone.distinct(), column("doc_id") == column(gone_id), "left_anti")
+    gone_id, gone_text = (free_name(docs.columns, c) for c in ("gone_id", "gone_text"))
+    gone = near_duplicate_groups(docs, digest="digest").where("doc_id != component_id")
+    gone = gone.select(F.col("doc_id").alias(gone_id), F.col("digest").alias(gone_text)).distinct()
+    same = (column("doc_id") == column(gone_id)) & (F.xxhash64(column("text")) == column(gone_text))
+    return docs.join(gone, same, "left_anti")

@@ -66,3 +66,9 @@ def test_fingerprint_of_known_texts():
     assert simhash.fingerprint(b"") == 0
     # One shingle: the fingerprint is its hash.
     assert simhash.fingerprint(b"A  b") % 2**64 == simhash.xxhash.xxh64_intdigest(b"a b", 42)
+
+
+def test_a_text_that_shares_its_id_with_a_near_copy_stays(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(80)) for w in ("one", "other"))
+    docs = spark.createDataFrame([(1, text), (2, text), (2, other)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.one_of_each_group(docs).collect())) == [(1, text), (2, other)]
