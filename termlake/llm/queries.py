@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from termlake.llm import (
     byte_pairs,
+    infilling,
+    line_quality,
     line_templates,
     packing,
     pii,
     quality,
+    resampling,
     simhash,
     substrings,
     token_files,
@@ -79,3 +82,20 @@ def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
     """The documents without recurring lines, and how many lines each has lost."""
     docs = line_templates.without_boilerplate(documents(spark, root), dropped="n_dropped")
     return docs.select("doc_id", "n_dropped", F.sha2("text", 256).alias("text_sha256"), "text")
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Which quarter of the documents to draw so that they resemble the benchmark's texts."""
+    target = spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet")
+    return resampling.importance(documents(spark, root), target).drop("digest")
+
+
+def documents_to_infill(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is cut and rearranged for training to fill in its middle."""
+    return infilling.infilling_report(documents(spark, root))
+
+
+def learned_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality as judged by a field over its lines, fitted on labelled ones."""
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+    return line_quality.scored(docs, line_quality.fit(docs, labels))

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# An odd multiplier that is 3 modulo 8, so that few low bits cancel between positions.
-_STEP = 0x9E3779B97F4A7C1B
-_BACK = pow(_STEP, -1, 2**64)
-_powers = {_STEP: np.ones(1, np.uint64), _BACK: np.ones(1, np.uint64)}
+# Spans are hashed as polynomials modulo a prime, at two points to make collisions rare. Modulo
+# a power of two, some texts (Thue-Morse words) would collide at any point.
+_PRIME = 2**31 - 1
+_POINTS = (0x3C6EF372, 0x1F83D9AB)
+_powers = {step: np.ones(1, np.uint32) for point in _POINTS for step in (point, pow(point, -1, _PRIME))}
 
 #: Texts are worked on in runs of about this many bytes, to keep temporary arrays small.
 RUN_BYTES = 2_000_000
@@ -33,23 +34,35 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def _power(step: int, n: int) -> np.ndarray:
-    if len(_powers[step]) < n:
-        steps = np.full(max(n, 2 * len(_powers[step])), step, np.uint64)
-        steps[0] = 1
-        _powers[step] = np.multiply.accumulate(steps)
+    """The powers 0 to ``n - 1`` of ``step``, modulo the prime."""
+    while len(_powers[step]) < n:
+        held = _powers[step].astype(np.uint64)
+        ahead = held * np.uint64(pow(step, len(held), _PRIME)) % np.uint64(_PRIME)
+        _powers[step] = np.concatenate([held, ahead]).astype(np.uint32)
     return _powers[step][:n]
 
 
 class SpanHash:
-    """Hashes of spans ``[start, end)`` of one sequence of 64-bit values."""
+    """Hashes of spans ``[start, end)`` of one sequence of 64-bit values.
+
+    Equal spans have equal hashes wherever they lie; different ones differ but for a chance of
+    about their squared length in 2**62.
+    """
 
     def __init__(self, values: np.ndarray):
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _power(_STEP, len(values)), out=self._sums[1:])
-        self._back = _power(_BACK, len(values) + 1)
+        self._points = []
+        for point, half in zip(_POINTS, (values, values >> np.uint64(33))):
+            terms = (half & np.uint64(_PRIME)) * _power(point, len(values))
+            sums = np.zeros(len(values) + 1, np.uint64)
+            # Each term is below 2**32 now, so that sums can't overflow.
+            np.cumsum((terms & np.uint64(_PRIME)) + (terms >> np.uint64(31)), out=sums[1:])
+            self._points.append((sums, _power(pow(point, -1, _PRIME), len(values) + 1)))
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[start]) * self._back[start])
+        low, high = (
+            (sums[end] - sums[start]) % np.uint64(_PRIME) * back[start] % np.uint64(_PRIME) for sums, back in self._points
+        )
+        return mix(low | high << np.uint64(31))
 
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
@@ -120,16 +133,22 @@ class Texts:
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
 
-def runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
-    """The column as runs of whole texts, each with the number of its first text."""
+def byte_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The column as runs of whole texts: the number of the first, their bytes and bounds."""
     data, bounds = column_bytes(column)
     at = 0
     while at < len(bounds) - 1:
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + RUN_BYTES, side="right")) - 1)
-        yield at, Texts(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
+        yield at, data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]
         at = to
 
 
+def runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, Texts]]:
+    """The column as runs of whole texts, each with the number of its first text."""
+    for at, data, bounds in byte_runs(column):
+        yield at, Texts(data, bounds)
+
+
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur twice or more, and which equal an earlier one."""
     order = np.argsort(keys, kind="stable")
