@@ -267,6 +267,24 @@ def merge_into(current: DataFrame, changes: DataFrame, keys: Sequence[str] | Non
     return untouched.unionByName(merged, allowMissingColumns=True).select(*[q(c) for c in cols])
 
 
+def merge_bucketed(base: DataFrame, changes: DataFrame, buckets: int, key: str = KEY) -> DataFrame:
+    """Upsert ``changes`` into ``base``, whose rows lie in ``buckets`` buckets by hash of ``key``.
+
+    Both keep their landing columns, which tell changes from snapshot rows. The changes alone
+    are shuffled, each record's winner once, into the partitions that the base's buckets make.
+    The result lies in the same partitions. A base that lacks a column of the changes is
+    shuffled too, as Spark knows the buckets of a plain scan only.
+    """
+    gained = {c: F.lit(None).cast(t) for c, t in changes.dtypes if c not in base.columns}
+    base = base.withColumns(gained) if gained else base
+    lacking = {c: F.lit(None).cast(t) for c, t in base.dtypes if c not in changes.columns}
+    changes = changes.withColumns(lacking).select(*[q(c).cast(t).alias(c) for c, t in base.dtypes])
+    # Snapshot rows have no batch, so they come last. Plain columns keep the base a plain scan.
+    order = [q(c).desc_nulls_last() for c in (BATCH, EXPORT_FILE, LINE)]
+    latest = latest_per_key(changes, [key], TS, order).repartition(buckets, q(key))
+    return latest_per_key(base.union(latest), [key], TS, order)
+
+
 def history(base: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
     """Every version of each record: ``version`` from 1, ``valid_from``, ``valid_to`` (null for
     the newest) and the row's own values.

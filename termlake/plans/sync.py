@@ -16,18 +16,20 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
-from termlake.columns import ACTION, BATCH, EXPORT_FILE, LINE, TS, q
+from termlake.columns import ACTION, BATCH, EXPORT_FILE, KEY, LINE, TS, q
 from termlake.functions.zones import landed_at, wall_literal
 from termlake.operators import calendar as cal
 from termlake.operators import merge as mg
 from termlake.operators import schema as sch
 from termlake.sources.landing import TABLE_NAMES, Landing
-from termlake.sources.lake import Lake, new_run_id
+from termlake.sources.lake import ARCHIVE, CURRENT, Lake, new_run_id
 from termlake.workspace import new_run_dir
 
 DEFAULT_AS_OF = "2024-02-01 12:00:00"
@@ -121,6 +123,33 @@ def new_status(table: str, term: TermAt) -> dict:
     }
 
 
+def apply_increment(
+    landing: Landing, lake: Lake, table: str, term: TermAt, run_id: int, since: dt.datetime, status: dict | None = None
+) -> DataFrame:
+    """Stage the changes since ``since`` and publish the current copy with them merged in.
+
+    The copy's own buckets are kept, so that only the changes are shuffled. With no change
+    selected the copy stays as it is, repeated keys included.
+    """
+    columns = record_columns(landing, table)
+    staged = lake.stage(stored(select_changes(landing.changes(table), since, term.as_of_utc), columns), table, run_id)
+    current = lake.latest(table, CURRENT)
+    if current is None:
+        buckets = lake.new_buckets()
+        merged = stored(landing.snapshot(table), columns).repartition(buckets, KEY)
+    else:
+        buckets = current.buckets
+        merged = with_declared(lake.read(current), landing, table)
+    if staged.rows:
+        merged = mg.merge_bucketed(merged, lake.read(staged), buckets)
+    copy = lake.write_current(stored(merged, columns), table, run_id, buckets)
+    lake.archive_published(copy, table, term.term_tag, run_id)
+    if status is not None:
+        status.update(changes_read=staged.rows, rows_current=copy.rows)
+    lake.append_cursor(run_id, table, term.term_tag, term.as_of_utc, copy)
+    return lake.read(copy)
+
+
 def sync_one(
     spark: SparkSession,
     landing: Landing,
@@ -139,39 +168,23 @@ def sync_one(
     status = new_status(table, term) if status is None else status
     if not term.in_term:
         return SyncResult(status, None)
-    columns = record_columns(landing, table)
     since = None if force_snapshot else cursor_since(lake.cursors(), table, term.term_tag)
-    if since is None:
-        status["mode"] = "snapshot"
-        current = stored(landing.snapshot(table), columns)
-        cpath = lake.write_current(current, table, run_id)
-        if overwrite_archive or lake.latest_path(table, "archive", term.term_tag) is None:
-            lake.archive_published(cpath, table, term.term_tag, run_id)
-        lake.stage(stored(sch.empty_typed(spark, landing.columns(table), True), columns), table, run_id)
-    else:
-        status["mode"] = "incremental"
-        status["since"] = since
-        selected = select_changes(landing.changes(table), since, term.as_of_utc)
-        spath = lake.stage(stored(selected, columns), table, run_id)
-        staged = spark.read.parquet(spath)
-        status["changes_read"] = staged.count()
-        base = lake.read_current(table)
-        if base is None:
-            base = stored(landing.snapshot(table), columns)
-        if status["changes_read"] == 0:
-            merged = stored(with_declared(base, landing, table), columns)
-        else:
-            merged = stored(mg.merge_changes(base, staged, keep_landing=True), columns)
-        cpath = lake.write_current(merged, table, run_id)
-        lake.archive_published(cpath, table, term.term_tag, run_id)
-    current = spark.read.parquet(cpath)
-    status["rows_current"] = current.count()
-    cursor = spark.createDataFrame(
-        [(run_id, table, term.term_tag, term.as_of_utc, cpath)],
-        "run_id bigint, table_name string, term_tag string, last_seen timestamp, current_path string",
-    )
-    lake.append_cursors(cursor)
-    return SyncResult(status, current)
+    if since is not None:
+        status.update(mode="incremental", since=since)
+        return SyncResult(status, apply_increment(landing, lake, table, term, run_id, since, status))
+    status["mode"] = "snapshot"
+    columns = record_columns(landing, table)
+    copy = lake.write_current(stored(landing.snapshot(table), columns), table, run_id)
+    if overwrite_archive or lake.latest(table, ARCHIVE, term.term_tag) is None:
+        lake.archive_published(copy, table, term.term_tag, run_id)
+    lake.stage(stored(sch.empty_typed(spark, landing.columns(table), True), columns), table, run_id)
+    status["rows_current"] = copy.rows
+    lake.append_cursor(run_id, table, term.term_tag, term.as_of_utc, copy)
+    return SyncResult(status, lake.read(copy))
+
+
+#: Tables synced side by side; each takes what the cluster has free.
+AT_ONCE = 4
 
 
 def sync_all(
@@ -181,27 +194,37 @@ def sync_all(
     as_of: str,
     tables=TABLE_NAMES,
 ) -> DataFrame:
-    """Sync every table at ``as_of``; one status row per table, failures isolated."""
+    """Sync every table at ``as_of``, several at once; one status row per table, failures
+    isolated."""
     term = resolve_term(spark, landing, as_of)
     run_id = new_run_id()
-    rows = []
-    for table in tables:
+
+    def sync(table: str) -> dict:
         status = new_status(table, term)
-        rows.append(status)
         try:
             sync_one(spark, landing, lake, table, term, run_id, status=status)
         except Exception:
             logger.exception("sync of %s failed", table)
             status.update(status="failed", changes_read=0, rows_current=0)
+        return status
+
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(sync), table) for table in tables]
+        rows = [r.result() for r in running]
     return spark.createDataFrame([Row(**r) for r in rows], STATUS_SCHEMA)
 
 
 # --- Jobs over a landing root -----------------------------------------------------------
 
 
+def new_lake(spark: SparkSession, label: str) -> Lake:
+    """An empty lake in a folder of its own."""
+    return Lake(spark, new_run_dir(spark, label))
+
+
 def _lake_for(spark: SparkSession, landing: Landing, label: str, seed: bool = True) -> Lake:
     """A fresh lake whose cursor table starts from the landing's control table."""
-    lake = Lake(spark, new_run_dir(spark, label))
+    lake = new_lake(spark, label)
     if seed:
         lake.seed_cursors(landing.cursors())
     return lake
@@ -257,31 +280,14 @@ def stage_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def _incremental(spark: SparkSession, root: str, as_of: str) -> tuple[DataFrame, Lake]:
-    landing = Landing(spark, root)
-    table = "enrollments"
+    landing, table = Landing(spark, root), "enrollments"
     lake = _lake_for(spark, landing, "incremental")
     term = resolve_term(spark, landing, as_of)
-    cols = record_columns(landing, table)
     if term.term_tag is None:
         return _empty(spark, landing, table), lake
     since = cursor_since(lake.cursors(), table, term.term_tag) or term.start_utc
-    run_id = new_run_id()
-    selected = select_changes(landing.changes(table), since, term.as_of_utc)
-    staged = spark.read.parquet(lake.stage(stored(selected, cols), table, run_id))
-    base = lake.read_current(table)
-    if base is None:
-        base = stored(landing.snapshot(table), cols)
-    merged = mg.merge_changes(base, staged, keep_landing=True)
-    cpath = lake.write_current(stored(merged, cols), table, run_id)
-    current = spark.read.parquet(cpath)
-    lake.archive_published(cpath, table, term.term_tag, run_id)
-    lake.append_cursors(
-        spark.createDataFrame(
-            [(run_id, table, term.term_tag, term.as_of_utc, cpath)],
-            "run_id bigint, table_name string, term_tag string, last_seen timestamp, current_path string",
-        )
-    )
-    return current.select(*cols), lake
+    current = apply_increment(landing, lake, table, term, new_run_id(), since)
+    return current.select(*record_columns(landing, table)), lake
 
 
 def merge_empty_increment(spark: SparkSession, root: str, after: str = "2030-01-01 00:00:00") -> DataFrame:
@@ -358,22 +364,23 @@ def resume_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
     return out
 
 
-def term_end_archive(spark: SparkSession, root: str, term_tag: str = "2024SPRING") -> DataFrame:
-    """The users archive of ``term_tag`` as it stands at the term's end."""
-    landing = Landing(spark, root)
+def archive_at_term_end(landing: Landing, lake: Lake, table: str, term_tag: str) -> bool:
+    """Archive a table as it stood at the end of ``term_tag``; false if there is no such term."""
     terms = cal.utc_terms(cal.term_table(landing.calendar())).where(F.col("term_tag") == term_tag)
     row = terms.select("start_utc", "end_utc").first()
-    cols = record_columns(landing, "users")
     if row is None:
+        return False
+    changes = select_changes(landing.changes(table), row["start_utc"], row["end_utc"])
+    merged = mg.merge_changes(landing.snapshot(table), changes, skip_empty=False)
+    return lake.archive(merged.select(*record_columns(landing, table)), table, term_tag, new_run_id(), True)
+
+
+def term_end_archive(spark: SparkSession, root: str, term_tag: str = "2024SPRING") -> DataFrame:
+    """The users archive of ``term_tag`` as it stands at the term's end."""
+    landing, lake = Landing(spark, root), new_lake(spark, "term_end_archive")
+    if not archive_at_term_end(landing, lake, "users", term_tag):
         return _empty(spark, landing, "users")
-    changes = landing.changes("users").where(
-        (landed_at(q(BATCH)) <= F.lit(row["end_utc"]))
-        & (q(TS).isNull() | (q(TS) >= F.lit(row["start_utc"])))
-    )
-    merged = mg.merge_changes(landing.snapshot("users"), changes, skip_empty=False).select(*cols)
-    lake = _lake_for(spark, landing, "term_end_archive", seed=False)
-    lake.archive(merged, "users", term_tag, new_run_id(), True)
-    return lake.read_archive("users", term_tag).select(*cols)
+    return lake.read_archive("users", term_tag).select(*record_columns(landing, "users"))
 
 
 def quarantine_bad_cells(spark: SparkSession, root: str) -> DataFrame:

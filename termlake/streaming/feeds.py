@@ -4,11 +4,12 @@ Change batches land as files in a folder; a file stream picks up each new file o
 its checkpoint remembers which were read, so a stopped query resumes where it left off.
 Every micro-batch is applied with ``foreachBatch``:
 
-* :class:`ChangeApplier` types the rows, merges them into the table's current copy by the
-  latest-row-per-key rule, publishes the result as a new current copy, refreshes the term
-  archive and appends a cursor row naming the new copy (``last_seen`` unchanged, since the
-  stream's read position lives in its checkpoint). The current copy keeps its winners'
-  landing columns, so a micro-batch replayed after a failure changes nothing.
+* :class:`ChangeApplier` types the rows and publishes them as a new layer of the table's
+  current copy, so that a trigger writes no more than its own rows; the latest-row-per-key
+  rule is applied when the copy is read. It refreshes the term archive and appends a cursor
+  row naming the new copy (``last_seen`` unchanged, since the stream's read position lives in
+  its checkpoint). Rows keep their landing columns, so a micro-batch replayed after a failure
+  changes nothing. Every so many triggers the layers are compacted into a whole copy.
 * :class:`AuditUpdater` keeps the batch audit: it logs the narrow change events of each
   micro-batch partitioned by table and batch, and recomputes the audit of the batches it
   touched (and of their successors, whose late-row count depends on them) from that log.
@@ -28,13 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termlake.columns import ACTION, BATCH, LINE, TS, q
 from termlake.operators import audit as au
-from termlake.operators import merge as mg
 from termlake.operators.schema import ColumnSpec, apply_schema
-from termlake.sources.lake import Lake, new_run_id
+from termlake.sources.lake import CURRENT, Lake, new_run_id
 from termlake.sources.landing import change_events
 
 STORED_LANDING = ("export_file", BATCH, LINE)
-CURSOR_SCHEMA = "run_id bigint, table_name string, term_tag string, last_seen timestamp, current_path string"
 
 
 def stored_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,7 +62,12 @@ def read_change_stream(
 
 
 class ChangeApplier:
-    """``foreachBatch`` handler that merges each micro-batch into one table's current copy."""
+    """``foreachBatch`` handler that adds each micro-batch to one table's current copy.
+
+    ``base`` is the table's snapshot, published first if there is no current copy yet. After
+    ``compact_after`` triggers the copy is made whole again, and with ``expire`` the folders
+    that this leaves without use are removed; don't set it while others read older copies.
+    """
 
     def __init__(
         self,
@@ -72,6 +76,8 @@ class ChangeApplier:
         columns: Sequence[ColumnSpec],
         base: DataFrame,
         term_tag: str | None,
+        compact_after: int = 32,
+        expire: bool = False,
     ) -> None:
         self.lake = lake
         self.table = table
@@ -79,6 +85,8 @@ class ChangeApplier:
         self.record = [c.name for c in self.columns] + [ACTION]
         self.base = base
         self.term_tag = term_tag
+        self.compact_after = compact_after
+        self.expire = expire
 
     def _last_seen(self) -> dt.datetime | None:
         row = (
@@ -92,29 +100,19 @@ class ChangeApplier:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        # A micro-batch is bounded by the files per trigger; it is typed once and kept
-        # while the changed-key count and the merge both read it.
-        typed = stored_form(
-            apply_schema(batch, self.columns, keep=(BATCH, LINE), with_action=True), self.record
-        ).persist()
-        try:
-            current = self.lake.read_current(self.table)
-            if current is None:
-                # The first merge also settles duplicate keys of the snapshot.
-                merged = mg.merge_changes(
-                    stored_form(self.base, self.record), typed, skip_empty=False, keep_landing=True
-                )
-            else:
-                merged = mg.merge_into(current, typed)
+        if self.lake.latest(self.table, CURRENT) is None:
+            self.lake.write_current(stored_form(self.base, self.record), self.table, new_run_id())
+        typed = apply_schema(batch, self.columns, keep=(BATCH, LINE), with_action=True)
+        run_id = new_run_id()
+        copy = self.lake.add_changes(stored_form(typed, self.record), self.table, run_id)
+        if len(copy.layers) >= self.compact_after:
             run_id = new_run_id()
-            path = self.lake.write_current(stored_form(merged, self.record), self.table, run_id)
-        finally:
-            typed.unpersist()
+            copy = self.lake.compact(self.table, run_id)
         if self.term_tag is not None:
-            self.lake.archive_published(path, self.table, self.term_tag, run_id)
-        row = [(run_id, self.table, self.term_tag, self._last_seen(), path)]
-        self.lake.append_cursors(spark.createDataFrame(row, CURSOR_SCHEMA))
+            self.lake.archive_published(copy, self.table, self.term_tag, run_id)
+        self.lake.append_cursor(run_id, self.table, self.term_tag, self._last_seen(), copy)
+        if self.expire and not copy.layers:
+            self.lake.expire()
 
 
 def apply_change_stream(

@@ -7,10 +7,10 @@ def test_current_copies_are_new_folders(spark, scratch):
     one = spark.createDataFrame([(1, "a")], "key_id bigint, v string")
     p1 = lake.write_current(one, "t", new_run_id())
     p2 = lake.write_current(spark.createDataFrame([(2, "b")], "key_id bigint, v string"), "t", new_run_id())
-    assert p1 != p2
+    assert p1.path != p2.path and p1.rows == p2.rows == 1
     assert [r["key_id"] for r in lake.read_current("t").collect()] == [2]
     # The first copy is still readable as it was.
-    assert [r["key_id"] for r in spark.read.parquet(p1).collect()] == [1]
+    assert [r["key_id"] for r in lake.read(p1).collect()] == [1]
 
 
 def test_archive_refresh_leaves_other_terms(spark, scratch):

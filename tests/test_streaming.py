@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 
 from termlake.operators import merge as mg
 from termlake.operators.schema import apply_schema, columns_of
@@ -64,6 +65,44 @@ def test_stream_equals_batch_merge_across_restart_and_redelivery(spark, scratch)
     assert lake.read_archive("t", "2024SPRING").count() == 3
 
 
+def test_a_trigger_writes_its_own_rows_and_compaction_changes_none(spark, scratch):
+    columns, names = columns_of(SCHEMA), sorted(BATCHES)
+    snapshot = spark.createDataFrame([(i, "a", "1", ts(1), "f1", i) for i in range(1, 500)], SNAP)
+    base = apply_schema(snapshot, columns, keep=("export_file", "line"))
+    lake = Lake(spark, f"{scratch}/lake")
+    applier = feeds.ChangeApplier(lake, "t", columns, base, "2024SPRING", compact_after=3, expire=True)
+    batches = [
+        spark.createDataFrame([(k, v, n, t, a, name, line) for k, v, n, t, a, line in BATCHES[name]], RAW) for name in names
+    ]
+    record = [c.name for c in columns] + ["meta_action"]
+    applier(batches[0], 0)
+    applier(batches[1], 1)
+    layered = lake.latest("t", "current")
+    assert len(layered.layers) == 2
+    assert spark.read.parquet(layered.newest_path).count() == len(BATCHES[names[1]])
+    before = sorted(map(tuple, feeds.current_of(lake, "t", record).collect()), key=repr)
+    applier(batches[1], 1)  # delivered again; the third layer leads to a compaction
+    whole = lake.latest("t", "current")
+    assert whole.layers == () and whole.path != layered.path
+    assert sorted(map(tuple, feeds.current_of(lake, "t", record).collect()), key=repr) == before
+    assert len(before) == 499 == lake.read_archive("t", "2024SPRING").count()
+    assert not any(os.path.exists(path) for path in (layered.path, *layered.layers))
+    applier(batches[2], 2)
+    assert feeds.current_of(lake, "t", record).where("value_name = 'c2'").count() == 0  # older than a null time
+    assert feeds.current_of(lake, "t", record).where("value_name = 'b-back'").count() == 1
+
+
+def test_an_older_terms_archive_outlives_expired_copies(spark, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    for run, term in enumerate(["2023FALL", "2023FALL", "2024SPRING", "2024SPRING"]):
+        copy = lake.write_current(spark.createDataFrame([(run, term)], "key_id long, v string"), "t", run)
+        lake.archive_published(copy, "t", term, run)
+    gone = lake.expire()
+    assert [os.path.basename(path) for path in gone] == ["0", "2"]
+    assert sorted(r["key_id"] for r in lake.read_archive("t").collect()) == [1, 3]
+    assert lake.expire() == []
+
+
 def test_audit_stream_equals_batch_audit(spark, scratch):
     from termlake.operators import audit as au
     from termlake.sources.landing import change_events

@@ -42,6 +42,33 @@ def test_a_column_gained_before_an_empty_run_is_null_in_the_new_copy(spark, smal
     assert result.current.where("value_colour is not null").count() == 0
 
 
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_a_later_merge_shuffles_the_changes_alone(spark, small, scratch):
+    landing, lake = Landing(spark, small), Lake(spark, f"{scratch}/lake", buckets=6)
+    for run, day in enumerate(["2024-02-01", "2024-03-01", "2024-04-01"]):
+        term = sync.resolve_term(spark, landing, f"{day} 12:00:00")
+        result = sync.sync_one(spark, landing, lake, SECTIONS, term, run)
+        assert result.status["rows_current"] == result.current.count()
+    assert result.status["mode"] == "incremental" and result.status["changes_read"] > 0
+    base, changes = lake.read_current(SECTIONS), lake.read_staged(SECTIONS)
+    merged = mg.merge_bucketed(base, changes, 6)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    # Both exchanges stand below the union's second branch, the changes.
+    assert exchanges(merged) == 2 and plan.index("Bucketed: true") < plan.index("Exchange ")
+    assert merged.exceptAll(base).count() == 0 == base.exceptAll(merged).count()
+
+
+def test_a_table_without_schema_is_reported_with_its_mode(spark, small, scratch):
+    lake = Lake(spark, f"{scratch}/lake")
+    sync.sync_all(spark, Landing(spark, small), lake, "2024-02-01 12:00:00", [SECTIONS])
+    root = landed(spark, small, f"{scratch}/bare", {"export_schemas": lambda t: t.where("false")})
+    failed = sync.sync_all(spark, Landing(spark, root), lake, "2024-03-01 12:00:00", [SECTIONS]).first()
+    assert (failed["mode"], failed["status"]) == ("incremental", "failed") and failed["since"] is not None
+
+
 def test_a_failed_table_keeps_its_mode_and_cursor_and_catches_up(spark, small, scratch, monkeypatch, caplog):
     landing, lake = Landing(spark, small), Lake(spark, f"{scratch}/lake")
     first = sync.sync_all(spark, landing, lake, "2024-02-01 12:00:00", [SECTIONS]).first()
