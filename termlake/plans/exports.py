@@ -6,14 +6,22 @@ read that folder back, so what they return is what a consumer of the export woul
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlake.columns import ACTION, KEY, TS, q
+from termlake.columns import ACTION, BATCH, EXPORT_FILE, KEY, LINE, TS, q
+from termlake.functions.nulls import null_if_token
+from termlake.functions.zones import landed_at
 from termlake.operators.merge import latest_per_key
 from termlake.operators.schema import ColumnSpec, typed_cell
 from termlake.plans.jobs import merge_sections
-from termlake.sources.csv_files import read_csv_text, read_typed_csv, records, write_csv
+from termlake.plans.sync import publish_changes, publish_snapshot, resolve_term
+from termlake.sources.csv_files import read_csv_text, read_records, read_typed_csv, write_csv
+from termlake.sources.lake import Lake, new_run_id
+from termlake.sources.landing import Landing
 from termlake.workspace import new_run_dir
 
 # Declared columns of the documents table as a text export.
@@ -45,28 +53,65 @@ LOGIN_COLUMNS = (
 )
 
 
-def merge_csv_exports(
-    spark: SparkSession, root: str, table: str = "logins", columns: tuple[ColumnSpec, ...] = LOGIN_COLUMNS
-) -> DataFrame:
-    """The current copy of any table, from its raw CSV files: snapshot parts and change batches."""
-    files = spark.read.parquet(f"{root.rstrip('/')}/login_files.parquet")
-    return merged_files(files, table, columns)
+def export_records(spark: SparkSession, folder: str, table: str, columns: Sequence[ColumnSpec]) -> DataFrame:
+    """The typed records of a table's CSV files under ``folder``, snapshot parts and changes.
 
+    Files lie in ``<table>/snapshot/<term_tag>/`` and ``<table>/changes/<batch>/``. A record has
+    ``export_file`` or ``batch``, the path of its file below those, and ``line``, which grows
+    within the file. Snapshot records have no action.
+    """
+    text = read_records(spark, f"{folder.rstrip('/')}/{table}", [*[c.name for c in columns], ACTION], required=[KEY])
+    inner = rf"/{re.escape(table)}/(snapshot|changes)/(.*)$"
+    kind, place = (F.regexp_extract("file", inner, i) for i in (1, 2))
+    return text.where(kind != "").select(
+        *[typed_cell(q(c.name), c.spark_type)[0].cast(c.spark_type).alias(c.name) for c in columns],
+        F.when(kind == "changes", null_if_token(q(ACTION))).alias(ACTION),
+        F.when(kind == "snapshot", place).alias(EXPORT_FILE),
+        F.when(kind == "changes", place).alias(BATCH),
+        F.col("record").alias(LINE),
+    )
 
-def merged_files(files: DataFrame, table: str, columns: tuple[ColumnSpec, ...]) -> DataFrame:
-    """One row per key from ``files (path, content)``: the latest record, whole.
+
+def merged_exports(spark: SparkSession, folder: str, table: str = "logins", columns: Sequence[ColumnSpec] = LOGIN_COLUMNS) -> DataFrame:
+    """The current copy of any table, from its raw CSV files: the latest record per key, whole.
 
     Of records with the same change time, a change beats the snapshot, then the greater path
     wins, then the later record.
     """
-    own = files.where(F.col("path").startswith(f"{table}/snapshot/") | F.col("path").startswith(f"{table}/changes/"))
-    text = records(own, [*[c.name for c in columns], ACTION], required=[KEY])
-    typed = text.select(
-        *[typed_cell(q(c.name), c.spark_type)[0].cast(c.spark_type).alias(c.name) for c in columns], ACTION, "file", "record"
-    )
-    changed = F.col("file").startswith(f"{table}/changes/")
-    order = [changed.desc(), F.col("file").desc(), F.col("record").desc()]
-    return latest_per_key(typed, [KEY], TS, order).drop("file", "record")
+    records = export_records(spark, folder, table, columns)
+    order = [q(c).desc_nulls_last() for c in (BATCH, EXPORT_FILE, LINE)]
+    return latest_per_key(records, [KEY], TS, order).drop(EXPORT_FILE, BATCH, LINE)
+
+
+def sync_export(
+    landing: Landing, lake: Lake, folder: str, as_of: str, table: str = "logins", columns: Sequence[ColumnSpec] = LOGIN_COLUMNS
+) -> bool:
+    """Bring any table up to date at ``as_of`` from its CSV files; false if nothing was to do.
+
+    ``landing`` holds the school calendar. A term's first run publishes the files of its
+    snapshot, repeated keys included. Each later one merges the records of all change files
+    landed by then that no earlier run of the term has merged, however old they are. Outside a
+    running term, and in one whose snapshot hasn't landed, nothing changes.
+    """
+    term = resolve_term(lake.spark, landing, as_of)
+    if not term.in_term:
+        return False
+    names, run_id = [*[c.name for c in columns], ACTION], new_run_id()
+    runs = lake.cursors().where((F.col("table_name") == table) & (F.col("term_tag") == term.term_tag))
+    done = runs.agg(F.count(F.lit(1)).alias("runs"), F.max("last_seen").alias("until")).first()
+    records = export_records(lake.spark, folder, table, columns)
+    if not done["runs"]:
+        snapshot = records.where(q(EXPORT_FILE).startswith(f"{term.term_tag}/"))
+        if snapshot.isEmpty():
+            return False
+        publish_snapshot(lake, table, names, snapshot, term, run_id)
+        return True
+    landed = landed_at(q(BATCH))
+    fresh = records.where(landed <= F.lit(term.as_of_utc))
+    if done["runs"] > 1:  # the first run has merged no change
+        fresh = fresh.where(landed > F.lit(done["until"]))
+    publish_changes(lake, table, columns, fresh, term, run_id)
+    return True
 
 
 def export_current_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ from termlake.operators import calendar as cal
 from termlake.operators import merge as mg
 from termlake.operators import schema as sch
 from termlake.sources.landing import TABLE_NAMES, Landing
-from termlake.sources.lake import ARCHIVE, CURRENT, Lake, new_run_id
+from termlake.sources.lake import ARCHIVE, CURRENT, Copy, Lake, new_run_id
 from termlake.workspace import new_run_dir
 
 DEFAULT_AS_OF = "2024-02-01 12:00:00"
@@ -82,10 +83,10 @@ def stored(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*out)
 
 
-def with_declared(df: DataFrame, landing: Landing, table: str) -> DataFrame:
+def with_declared(df: DataFrame, declared: Sequence[sch.ColumnSpec]) -> DataFrame:
     """``df`` with a null column for each one its schema has gained since it was written."""
-    gained = [c for c in landing.columns(table) if c.name not in df.columns]
-    return df.withColumns({c.name: F.lit(None).cast(c.spark_type) for c in gained})
+    gained = {c.name: F.lit(None).cast(c.spark_type) for c in declared if c.name not in df.columns}
+    return df.withColumns(gained) if gained else df
 
 
 def cursor_since(cursors: DataFrame, table: str, term_tag: str) -> dt.datetime | None:
@@ -123,31 +124,48 @@ def new_status(table: str, term: TermAt) -> dict:
     }
 
 
-def apply_increment(
-    landing: Landing, lake: Lake, table: str, term: TermAt, run_id: int, since: dt.datetime, status: dict | None = None
-) -> DataFrame:
-    """Stage the changes since ``since`` and publish the current copy with them merged in.
+def publish_snapshot(
+    lake: Lake, table: str, columns: list[str], snapshot: DataFrame, term: TermAt, run_id: int, overwrite_archive: bool = True
+) -> Copy:
+    """Make ``snapshot`` the current copy and the term's archive, and clear the staged changes."""
+    copy = lake.write_current(stored(snapshot, columns), table, run_id)
+    if overwrite_archive or lake.latest(table, ARCHIVE, term.term_tag) is None:
+        lake.archive_published(copy, table, term.term_tag, run_id)
+    lake.stage(stored(snapshot, columns).limit(0), table, run_id)
+    lake.append_cursor(run_id, table, term.term_tag, term.as_of_utc, copy)
+    return copy
 
-    The copy's own buckets are kept, so that only the changes are shuffled. With no change
-    selected the copy stays as it is, repeated keys included.
+
+def publish_changes(
+    lake: Lake,
+    table: str,
+    declared: Sequence[sch.ColumnSpec],
+    changes: DataFrame,
+    term: TermAt,
+    run_id: int,
+    snapshot: DataFrame | None = None,
+) -> tuple[Copy, int]:
+    """Stage ``changes`` and publish the current copy with them merged in; also their number.
+
+    The copy's own buckets are kept, so that only the changes are shuffled. With no change the
+    copy stays as it is, repeated keys included. ``snapshot`` stands in for a lake that has no
+    current copy yet.
     """
-    columns = record_columns(landing, table)
-    staged = lake.stage(stored(select_changes(landing.changes(table), since, term.as_of_utc), columns), table, run_id)
+    columns = [*[c.name for c in declared], ACTION]
+    staged = lake.stage(stored(changes, columns), table, run_id)
     current = lake.latest(table, CURRENT)
     if current is None:
         buckets = lake.new_buckets()
-        merged = stored(landing.snapshot(table), columns).repartition(buckets, KEY)
+        merged = stored(snapshot, columns).repartition(buckets, KEY)
     else:
         buckets = current.buckets
-        merged = with_declared(lake.read(current), landing, table)
+        merged = with_declared(lake.read(current), declared)
     if staged.rows:
         merged = mg.merge_bucketed(merged, lake.read(staged), buckets)
     copy = lake.write_current(stored(merged, columns), table, run_id, buckets)
     lake.archive_published(copy, table, term.term_tag, run_id)
-    if status is not None:
-        status.update(changes_read=staged.rows, rows_current=copy.rows)
     lake.append_cursor(run_id, table, term.term_tag, term.as_of_utc, copy)
-    return lake.read(copy)
+    return copy, staged.rows
 
 
 def sync_one(
@@ -169,17 +187,17 @@ def sync_one(
     if not term.in_term:
         return SyncResult(status, None)
     since = None if force_snapshot else cursor_since(lake.cursors(), table, term.term_tag)
-    if since is not None:
+    if since is None:
+        status["mode"] = "snapshot"
+        columns = record_columns(landing, table)
+        copy = publish_snapshot(lake, table, columns, landing.snapshot(table), term, run_id, overwrite_archive)
+    else:
         status.update(mode="incremental", since=since)
-        return SyncResult(status, apply_increment(landing, lake, table, term, run_id, since, status))
-    status["mode"] = "snapshot"
-    columns = record_columns(landing, table)
-    copy = lake.write_current(stored(landing.snapshot(table), columns), table, run_id)
-    if overwrite_archive or lake.latest(table, ARCHIVE, term.term_tag) is None:
-        lake.archive_published(copy, table, term.term_tag, run_id)
-    lake.stage(stored(sch.empty_typed(spark, landing.columns(table), True), columns), table, run_id)
+        changes = select_changes(landing.changes(table), since, term.as_of_utc)
+        copy, status["changes_read"] = publish_changes(
+            lake, table, landing.columns(table), changes, term, run_id, landing.snapshot(table)
+        )
     status["rows_current"] = copy.rows
-    lake.append_cursor(run_id, table, term.term_tag, term.as_of_utc, copy)
     return SyncResult(status, lake.read(copy))
 
 
@@ -286,8 +304,9 @@ def _incremental(spark: SparkSession, root: str, as_of: str) -> tuple[DataFrame,
     if term.term_tag is None:
         return _empty(spark, landing, table), lake
     since = cursor_since(lake.cursors(), table, term.term_tag) or term.start_utc
-    current = apply_increment(landing, lake, table, term, new_run_id(), since)
-    return current.select(*record_columns(landing, table)), lake
+    changes = select_changes(landing.changes(table), since, term.as_of_utc)
+    copy, _ = publish_changes(lake, table, landing.columns(table), changes, term, new_run_id(), landing.snapshot(table))
+    return lake.read(copy).select(*record_columns(landing, table)), lake
 
 
 def merge_empty_increment(spark: SparkSession, root: str, after: str = "2030-01-01 00:00:00") -> DataFrame:

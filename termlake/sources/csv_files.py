@@ -5,18 +5,18 @@ doubled, fields may span lines, and outer spaces are neither trimmed on write no
 A null is written as an empty field.
 
 Spark's CSV reader binds columns by position, so a file whose header lists the columns in
-another order would swap values. :func:`records` therefore reads each file with its own
-header. Files that span lines cannot be split, so parallelism comes from the number of files.
+another order would swap values. :func:`read_records` therefore looks at each file's first line
+and gives every cell to the column that the file's own header names; all files are read in one
+native scan. Files whose fields span lines can't be split, so parallelism comes from the number
+of files; each is read as a stream, whatever its size.
 """
 
 from __future__ import annotations
 
 import csv
-import gzip
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -48,8 +48,8 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-# Records handed back to Spark at a time.
-_BATCH_RECORDS = 2_000
+# Files whose first lines are read at the same time.
+_HEADERS_AT_ONCE = 16
 
 
 def export_text(df: DataFrame) -> DataFrame:
@@ -83,53 +83,64 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     )
 
 
-def records(files: DataFrame, columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
-    """The records of whole CSV files, given as ``files (path, content)``, as text.
+def file_headers(spark: SparkSession, path: str | Sequence[str]) -> dict[str, list[str]]:
+    """The column names in the first line of each file under ``path``, plain or compressed.
+
+    Only that line is read. Files without a line are left out.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("_metadata.file_path")
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+
+    def header(file: str) -> list[str]:
+        place = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream = place.getFileSystem(conf).open(place)
+        try:
+            codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(place)
+            text = codec.createInputStream(stream) if codec else stream
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return next(csv.reader([line.removeprefix("\ufeff")]), []) if line else []
+
+    files = [row["file_path"] for row in listed.collect()]  # names alone
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        return {file: names for file, names in zip(files, pool.map(header, files)) if names}
+
+
+def read_records(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """The records of the CSV files under ``path``, plain or compressed, as text.
 
     Each column of ``columns`` is bound by the name in the file's own header, where dots count
     as underscores; one that the file lacks is null, as is an empty field. ``file`` and
-    ``record`` (from 1) keep the order of arrival. A file without a ``required`` column stops
-    the job. An empty file has no records.
+    ``record`` keep the order of arrival: the file's path, and a number that grows within it.
+    A file without a ``required`` column stops the job. An empty file has no records.
     """
-    schema = ", ".join([*[f"`{c}` string" for c in columns], "file string", "record long"])
-    names = [*columns, "file", "record"]
-
-    def batch(rows: list[list]) -> pa.RecordBatch:
-        kinds = [pa.string()] * (len(columns) + 1) + [pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        for given in batches:
-            for path, content in zip(given.column(0).to_pylist(), given.column(1)):
-                raw = io.BytesIO(content.as_py() or b"")
-                raw = gzip.GzipFile(fileobj=raw) if raw.getbuffer()[:2] == b"\x1f\x8b" else raw
-                reader = csv.reader(io.TextIOWrapper(raw, "utf-8-sig", newline=""))
-                header = next(reader, None)
-                if header is None:
-                    continue
-                place = {name.replace(".", "_"): i for i, name in enumerate(header)} | {name: i for i, name in enumerate(header)}
-                if lacking := [c for c in required if c not in place]:
-                    raise ValueError(f"{path} has no column {', '.join(lacking)}")
-                at = [place.get(c, len(header)) for c in columns]
-                rows = []
-                for n, fields in enumerate(filter(None, reader), 1):
-                    fields += [""] * (len(header) + 1 - len(fields))
-                    rows.append([*[fields[i] or None for i in at], path, n])
-                    if len(rows) == _BATCH_RECORDS:
-                        yield batch(rows)
-                        rows = []
-                if rows:
-                    yield batch(rows)
-
-    return files.select("path", F.col("content").cast("binary").alias("content")).mapInArrow(parse, schema)
+    headers = file_headers(spark, path)
+    rows = []
+    for file, names in headers.items():
+        place = {name.replace(".", "_"): i for i, name in enumerate(names)} | {name: i for i, name in enumerate(names)}
+        if lacking := [c for c in required if c not in place]:
+            raise ValueError(f"{file} has no column {', '.join(lacking)}")
+        rows.append((file, [place.get(c, -1) for c in columns]))
+    places = spark.createDataFrame(rows, "file string, place array<int>")
+    if not rows:
+        return places.select(*[F.lit(None).cast("string").alias(c) for c in columns], "file", F.lit(0).cast("bigint").alias("record"))
+    cells = [f"cell{i}" for i in range(max(map(len, headers.values())))]
+    scan = (
+        spark.read.options(**READ_OPTIONS)
+        .options(header="true", lineSep="\n", recursiveFileLookup="true")
+        .schema(", ".join(f"{c} string" for c in cells))
+        .csv(path)
+    )
+    read = scan.select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("record"))
+    found = [F.get("cells", F.get("place", F.lit(i))) for i in range(len(columns))]
+    return read.join(places, "file").select(*[F.when(v != "", v).alias(c) for c, v in zip(columns, found)], "file", "record")
 
 
 def read_csv_by_name(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read headered CSV files, plain or gzipped, as text, binding each wanted column by its
+    """Read headered CSV files, plain or compressed, as text, binding each wanted column by its
     header name; a column absent from a file is null for that file's rows."""
-    files = spark.read.format("binaryFile").load(path)
-    return records(files, columns).select(*[q(c) for c in columns])
+    return read_records(spark, path, columns).select(*[q(c) for c in columns])
 
 
 def read_typed_csv(
