@@ -64,7 +64,7 @@ def tokenizer_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Which training sequence each document goes to, without copies side by side."""
-    return packing.packed(packing.lengths(documents(spark, root), vocabulary_file()))
+    return packing.packed(packing.lengths(documents(spark, root), vocabulary_file())).drop("digest")
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

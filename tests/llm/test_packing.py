@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from termlake.llm import packing
 from termlake.llm.vocabulary import vocabulary_file
@@ -9,33 +10,40 @@ from termlake.llm.vocabulary import vocabulary_file
 SCHEMA = "doc_id long, text string, source string, offset string"
 
 
-def by_trying_all(items, capacity, per_source):
+def by_trying_all(items, capacity, share):
     """Best fit, looking at every bin for every item."""
     bins, found = [], []
-    for size, cluster, source in items:
-        open_ones = [
-            (left, n)
+    for at, (size, cluster, source) in enumerate(items):
+        others = sum(s for s, _, own in items[at:] if own != source)
+        fits = [
+            (left, n, sources[source] >= share * capacity)
             for n, (left, clusters, sources) in enumerate(bins)
-            if left >= size and (cluster < 0 or cluster not in clusters) and sources[source] < per_source
+            if left >= size and (cluster < 0 or cluster not in clusters)
         ]
+        open_ones = [f for f in fits if not f[2]] or (fits if sum(b[0] for b in bins) > others else [])
         if open_ones:
-            left, n = min(open_ones)
+            left, n, _ = min(open_ones)
         else:
             left, n = capacity, len(bins)
             bins.append([capacity, set(), Counter()])
         bins[n][0] = left - size
         bins[n][1].add(cluster)
-        bins[n][2][source] += 1
+        bins[n][2][source] += size
         found.append(n)
     return found
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(st.integers(1, 20), st.integers(-1, 3), st.integers(0, 2)), max_size=60), st.integers(1, 3))
-def test_each_item_goes_to_the_tightest_bin_that_may_take_it(items, per_source):
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 20), st.integers(-1, 3), st.integers(0, 2)), max_size=60), st.sampled_from([0.2, 0.5, 0.9]))
+def test_each_item_goes_to_the_tightest_bin_that_may_take_it(items, share):
     items = sorted(items, key=lambda i: (-i[0], i[1], i[2]))
     sizes, clusters, sources = map(list, zip(*items)) if items else ([], [], [])
-    assert packing.best_fit(sizes, clusters, sources, 20, per_source) == by_trying_all(items, 20, per_source)
+    assert packing.best_fit(sizes, clusters, sources, 20, share) == by_trying_all(items, 20, share)
+
+
+def test_short_documents_of_one_source_fill_their_sequences():
+    bins = Counter(packing.best_fit([100] * 5000, [-1] * 5000, [0] * 5000, 4096))
+    assert sorted(bins.values())[1:] == [40] * (len(bins) - 1)
 
 
 def test_every_token_is_placed_once_and_no_sequence_holds_copies(spark):
@@ -64,6 +72,20 @@ def test_every_token_is_placed_once_and_no_sequence_holds_copies(spark):
     assert [s for s, _ in long] == list(range(0, size[600], 256))
 
 
+def test_sequences_can_be_rebuilt_from_the_pieces(spark):
+    texts = ["short text", "long words " * 300, None, "", "other text"]
+    docs = spark.createDataFrame([(i, t, "s", "own") for i, t in enumerate(texts)] + [(4, "same id", "s", "own"), (None, "no id", "s", "own")], SCHEMA)
+    places = packing.packed(packing.lengths(docs, vocabulary_file()), capacity=256)
+    pieces = packing.with_tokens(places, docs, vocabulary_file()).collect()
+    assert len(pieces) == places.count() and all(len(r["ids"]) == r["n_tokens"] for r in pieces)
+    whole = defaultdict(list)
+    for r in sorted(pieces, key=lambda r: r["start"]):
+        whole[r["doc_id"], r["digest"]] += r["ids"]
+    tokenizer = Tokenizer.from_file(vocabulary_file())
+    wanted = [tokenizer.encode(r["text"] or "", add_special_tokens=False).ids + [0] for r in docs.collect()]
+    assert sorted(whole.values()) == sorted(wanted)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert packing.packed(packing.lengths(docs, vocabulary_file())).count() == 0
