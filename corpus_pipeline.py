@@ -33,8 +33,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequence and the place in it of every document."""
-    return packing.packed(packing.lengths(docs, vocabulary_file()))
+    """The pieces of all training sequences: where each document goes, and its token ids."""
+    return packing.with_tokens(packing.packed(packing.lengths(docs, vocabulary_file())), docs, vocabulary_file())
 
 
 STAGES = [
