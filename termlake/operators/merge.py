@@ -316,6 +316,24 @@ def _winner_struct(df: DataFrame, record: Sequence[str]) -> Column:
     )
 
 
+def overlooked(base: DataFrame, changes: DataFrame, read: str) -> DataFrame:
+    """Records for which the merge of all ``changes`` has another row than the merge of those
+    whose flag ``read`` is true.
+
+    Returns the key, ``held_ts`` (null if the record is missing without them), ``latest_ts``,
+    ``latest_action`` and where the better row landed, ``batch`` and ``line``.
+    """
+    u = union_changes(with_arrival(base.withColumn(read, F.lit(True)), False), with_arrival(changes, True), source=None)
+    record = [c for c in u.columns if c not in (SOURCE, _ORDER_TAG, _ORDER_LINE, read, *LANDING_COLUMNS)]
+    best, keys = _winner_struct(u, record), key_columns(changes)
+    both = u.groupBy(*[q(k) for k in keys]).agg(F.max(F.when(q(read), best)).alias("_a"), F.max(best).alias("_b"))
+    held, latest = F.col("_a._row"), F.col("_b._row")
+    return both.where(~held.eqNullSafe(latest)).select(
+        *[q(k) for k in keys], held[TS].alias("held_ts"), latest[TS].alias("latest_ts"), latest[ACTION].alias("latest_action"),
+        F.col("_b._tag").alias(BATCH), F.col("_b._line").alias(LINE),
+    )
+
+
 def diff_between(
     base: DataFrame,
     changes: DataFrame,

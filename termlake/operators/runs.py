@@ -23,9 +23,9 @@ def _times_before(moment: Column, inclusive: bool) -> Column:
     return F.size(F.filter("seen", lambda t: t <= moment if inclusive else t < moment))
 
 
-def runs_reading(changes: DataFrame, seen: DataFrame) -> DataFrame:
-    """``changes`` with ``first_run`` and ``last_run`` that read each row, counted from 1; rows
-    that no run has read are left out.
+def with_reading_runs(changes: DataFrame, seen: DataFrame) -> DataFrame:
+    """``changes`` with ``first_run`` and ``last_run`` that read each row, counted from 1, out of
+    ``runs``; the first is greater than the last if none has read it.
 
     ``seen (table_name, seen)`` has the ascending times of each table's runs, one row a table.
     """
@@ -33,7 +33,7 @@ def runs_reading(changes: DataFrame, seen: DataFrame) -> DataFrame:
     known = changes.join(F.broadcast(seen), "table_name")
     landed = F.greatest(_times_before(landed_at(F.col(BATCH)), False) + 1, F.lit(2))
     fresh = F.when(F.col(TS).isNull(), n).otherwise(F.least(_times_before(F.col(TS), True) + 1, n))
-    return known.withColumns({"first_run": landed, "last_run": fresh, "runs": n}).where("first_run <= last_run").drop("seen")
+    return known.withColumns({"first_run": landed, "last_run": fresh, "runs": n}).drop("seen")
 
 
 def _by_run(ranges: DataFrame, start: str, end: str) -> DataFrame:
@@ -47,7 +47,7 @@ def copies_held(snapshot: DataFrame, changes: DataFrame, seen: DataFrame) -> Dat
     ``snapshot`` and ``changes`` are narrow events (table, key, arrival, change time, delete
     flag). Until a run reads a change, the copy is the snapshot with its repeated keys.
     """
-    read = runs_reading(changes, seen)
+    read = with_reading_runs(changes, seen).where("first_run <= last_run")
     counts = read.groupBy("table_name", "first_run", "last_run").agg(F.count(F.lit(1)).alias("n"))
     counts = _by_run(counts, "first_run", "last_run").groupBy(*_CHAIN).agg(F.sum("n").alias("changes_read"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +11,20 @@ from termlake.columns import BATCH, EXPORT_FILE, LINE, TS, q
 from termlake.functions.zones import instant_literal, landed_at, wall_literal, wall_to_instant
 from termlake.operators import calendar as cal
 from termlake.operators.compare import record_differences
-from termlake.operators.merge import merge_changes
-from termlake.operators.runs import copies_held
+from termlake.operators.merge import merge_changes, overlooked
+from termlake.operators.runs import copies_held, with_reading_runs
 from termlake.operators.schema import apply_schema
 from termlake.plans.sync import archive_at_term_end, new_lake, stored, record_columns
 from termlake.sources.lake import new_run_id
 from termlake.sources.landing import REPLICATED, Landing
 
 
+def run_times(landing: Landing, term_tag: str) -> DataFrame:
+    """The ascending times of each table's runs in a term, ``table_name, seen``."""
+    runs = landing.cursors().distinct().where(F.col("term_tag") == term_tag)
+    return runs.groupBy("table_name").agg(F.sort_array(F.collect_list("last_seen")).alias("seen"))
+
+
 def archive_history(spark: SparkSession, root: str, term_tag: str = "2024SPRING") -> DataFrame:
     """Every published copy of each table, with what it held if it is one of ``term_tag``.
 
@@ -25,9 +33,7 @@ def archive_history(spark: SparkSession, root: str, term_tag: str = "2024SPRING"
     landing = Landing(spark, root)
     order = Window.partitionBy("table_name", "term_tag").orderBy("last_seen", "run_id", "current_path")
     published = landing.cursors().distinct().withColumn("run", F.row_number().over(order))
-    own = published.where(F.col("term_tag") == term_tag)
-    seen = own.groupBy("table_name").agg(F.sort_array(F.collect_list("last_seen")).alias("seen"))
-    held = copies_held(landing.all_snapshot_events(), landing.all_change_events(), seen)
+    held = copies_held(landing.all_snapshot_events(), landing.all_change_events(), run_times(landing, term_tag))
     held = held.withColumn("term_tag", F.lit(term_tag))
     return published.join(held, ["table_name", "term_tag", "run"], "left").select(
         "table_name", "term_tag", "run_id", "last_seen", "current_path", "changes_read", "rows_held", "rows_deleted", "newest_ts"
@@ -92,3 +98,27 @@ def current_vs_archive(
     return record_differences(archive, current, _values(landing, table)).select(
         "key_id", side.alias("difference"), F.col("left_ts").alias("archive_ts"), F.col("right_ts").alias("current_ts")
     )
+
+
+def repair_missed_changes(spark: SparkSession, root: str, term_tag: str = "2024SPRING") -> DataFrame:
+    """Records that the term's runs left out of date, because their change landed after the
+    cursor had passed it.
+
+    The copy with all changes landed by the last run becomes the table's current copy and the
+    term's archive; the cursor's time stays as it was.
+    """
+    landing, lake, frames = Landing(spark, root), new_lake(spark, "repair_missed_changes"), []
+    times = run_times(landing, term_tag)
+    last_runs = {r["table_name"]: r["last"] for r in times.select("table_name", F.array_max("seen").alias("last")).collect()}
+    for table, last in sorted(last_runs.items()):
+        snapshot, landed = landing.snapshot(table), landing.changes(table).where(landed_at(q(BATCH)) <= F.lit(last))
+        known = with_reading_runs(landed.withColumn("table_name", F.lit(table)), times)
+        read = F.col("first_run") <= F.col("last_run")
+        known = known.withColumn("was_read", read).drop("table_name", "first_run", "last_run", "runs")
+        frames.append(overlooked(snapshot, known, "was_read").select(F.lit(table).alias("table_name"), "*"))
+        run_id, whole = new_run_id(), merge_changes(snapshot, landed, skip_empty=False, keep_landing=True)
+        copy = lake.write_current(stored(whole, record_columns(landing, table)), table, run_id)
+        lake.archive_published(copy, table, term_tag, run_id)
+        lake.append_cursor(run_id, table, term_tag, last, copy)
+    none = "table_name string, key_id bigint, held_ts timestamp, latest_ts timestamp, latest_action string, batch string, line bigint"
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], none)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from termlake.functions.zones import landed_at
 from termlake.operators import merge as mg
 from termlake.operators.compare import record_differences
 from termlake.plans import copies, sync
@@ -79,3 +80,20 @@ def test_the_archive_freezes_at_term_end(spark, odd):
     again = {r["key_id"]: r["archive_ts"] for r in later.collect() if r["difference"] != "current_only"}
     shared = archived.keys() & again.keys()
     assert shared and all(archived[k] == again[k] for k in shared)
+
+
+def test_missed_changes_are_those_the_runs_never_read(spark, odd):
+    landing = Landing(spark, odd)
+    found = copies.repair_missed_changes(spark, odd).cache()
+    assert found.count() == found.select("table_name", "key_id").distinct().count() > 0
+    table = "users"
+    times = copies.run_times(landing, "2024SPRING").where(F.col("table_name") == table).first()["seen"]
+    snapshot, changes = landing.snapshot(table), landing.changes(table).cache()
+    held = snapshot
+    for since, until in zip(times, times[1:]):
+        held = mg.merge_changes(held, sync.select_changes(changes, since, until), keep_landing=True).checkpoint()
+    every = changes.where(landed_at(F.col("batch")) <= F.lit(times[-1]))
+    one, whole = mg.merge_changes(held, changes.limit(0), skip_empty=False), mg.merge_changes(snapshot, every, skip_empty=False)
+    names = one.columns
+    differing = whole.select(names).exceptAll(one.select(names)).select("key_id")
+    assert sorted(differing.collect()) == sorted(found.where(F.col("table_name") == table).select("key_id").collect())
