@@ -2,8 +2,10 @@
 
 Every detected entity gets a replacement derived from a secret key: the same entity gets the
 same one in every document, however it is punctuated or cased, and two entities never share
-one. Numbers keep their grouping, cards their check digit, e-mail addresses and secrets their
-pattern of letters and digits, names their gender, script and case.
+one. Surrogates are drawn from so many that clashes hardly ever occur, so an entity keeps its
+own whatever other data comes with it. Numbers keep their grouping, cards and bank accounts
+their valid check digits, e-mail addresses and secrets their pattern of letters and digits,
+names their gender, script and case.
 
 Only documents that hold an entity are shuffled; the others pass through the scan.
 """
@@ -45,9 +47,10 @@ PATTERNS = {
 }
 _FOUND = "|".join(PATTERNS.values())
 
-#: Titles before a name, which tell its gender.
+#: Titles before a name, most of which tell its gender.
 TITLES = {
     "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "Господин"],
+    "either": ["Dr", "Prof", "Professor"],
     "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "Госпожа"],
 }
 # Apostrophes and hyphens belong to a name between letters, but not the 's of a possessive.
@@ -56,26 +59,32 @@ _NAME = r"\p{Lu}(?:\p{L}|(?!['’][sS](?!\p{L}))['’-](?=\p{L}))++"
 _NAME_ENDS = r"(?!\p{L})"
 _TITLED = rf"(?=[\p{{Lu}}г]){_ALONE}(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? {_NAME}(?: {_NAME})?"
 
-# Surrogate names are put together from syllables, so that there are enough of them; the
-# ending shows gender in either script.
-_SYLLABLES = {
-    "latin": ["ba", "de", "fi", "go", "lu", "ma", "ne", "ri", "so", "tu", "va", "ze", "ka", "li", "mo", "ra"],
-    "cyrillic": ["ба", "де", "фи", "го", "лу", "ма", "не", "ри", "со", "ту", "ва", "зе", "ка", "ли", "мо", "ра"],
+# Surrogate names are put together from syllables, one consonant and one vowel each, so that
+# there are billions of them; the ending shows gender in every script.
+_LETTERS = {
+    "latin": ("bdfghjklmnprstvz", "aeiou"),
+    "cyrillic": ("бвгджзклмнпрстфх", "аеиоу"),
+    "greek": ("βγδζθκλμνπρστφχψ", "αεηιο"),
 }
+_SYLLABLES = 5
 _ENDINGS = {
-    "latin": {"male": "n", "female": "na", "family": "ler"},
-    "cyrillic": {"male": "н", "female": "на", "family": "ров"},
+    "latin": {"male": "n", "female": "na", "family": "ler", "her_family": "ler"},
+    "cyrillic": {"male": "н", "female": "на", "family": "ров", "her_family": "рова"},
+    "greek": {"male": "νος", "female": "να", "family": "ρίδης", "her_family": "ρίδου"},
 }
+#: Where surnames have a form of their own for women, it ends so.
+_HER_FAMILY = r"\p{IsCyrillic}[ая]$|\p{IsGreek}(?:ου|[αη])$"
 
 
 def _names(text: Column) -> Column:
     """The names after titles, as ``array<struct<raw, kind>>``: a first name is ``male`` or
     ``female``, a last name ``family``."""
-    female = rf"^(?:{'|'.join(TITLES['female'])})\.? "
+    female, either = (rf"^(?:{'|'.join(TITLES[t])})\.? " for t in ("female", "either"))
 
     def parts(titled: Column) -> Column:
         words = F.split(F.regexp_replace(titled, r"^\p{L}+\.? ", ""), " ")
-        gender = F.when(titled.rlike(female), F.lit("female")).otherwise(F.lit("male"))
+        hers = titled.rlike(female) | titled.rlike(either) & F.element_at(words, 1).rlike("[aая]$")
+        gender = F.when(hers, F.lit("female")).otherwise(F.lit("male"))
         last = F.struct(F.element_at(words, -1).alias("raw"), F.lit("family").alias("kind"))
         first = F.struct(F.element_at(words, 1).alias("raw"), gender.alias("kind"))
         return F.when(F.size(words) > 1, F.array(first, last)).otherwise(F.array(last))
@@ -155,22 +164,30 @@ def _candidate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     )
     check = (10 - F.aggregate(doubled, F.lit(0), lambda a, b: a + b) % 10) % 10
 
-    syllables = {s: F.array(*map(F.lit, parts)) for s, parts in _SYLLABLES.items()}
-    cyrillic = entity.rlike(r"\p{IsCyrillic}")
+    form = F.when((kind == "family") & entity.rlike(_HER_FAMILY), F.lit("her_family")).otherwise(kind)
 
     def name(script: str) -> Column:
-        drawn_parts = [F.element_at(syllables[script], drawn(F.lit(i)) % 16 + 1) for i in range(4 + more)]
-        ending = reduce(lambda c, kv: c.when(kind == kv[0], F.lit(kv[1])), _ENDINGS[script].items(), F.when(F.lit(False), ""))
-        return F.concat(*drawn_parts, ending)
+        parts = [pick(letters, F.lit(2 * i + k)) for i in range(_SYLLABLES + more) for k, letters in enumerate(_LETTERS[script])]
+        ending = reduce(lambda c, kv: c.when(form == kv[0], F.lit(kv[1])), _ENDINGS[script].items(), F.when(F.lit(False), ""))
+        return F.concat(*parts, ending)
+
+    names = F.when(entity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).when(entity.rlike(r"\p{IsGreek}"), name("greek")).otherwise(name("latin"))
+    # An account's check digits make the number 1 modulo 97, its country written at the end.
+    country, account = F.left(entity, F.lit(2)), disguise(F.substr(longer, F.lit(5)))
+    value = lambda c: F.conv(c, 36, 10).cast("int")
+    remainder = F.aggregate(
+        F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), lambda a, c: (a * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97
+    )
+    iban = F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
 
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3 + more)), lambda i: (drawn(i) % 254 + 1).cast("string")), ".")
-    host = F.concat(*[pick("abcdefghijklmnopqrstuvwxyz", F.lit(70 + i)) for i in range(1 + more)])
+    host = F.concat(*[pick("abcdefghijklmnopqrstuvwxyz", F.lit(70 + i)) for i in range(6 + more)])
     return (
         F.when(kind == "card", F.concat(body, check.cast("string")))
         .when(kind == "ip", octets)
-        .when(kind == "iban", F.concat(F.left(entity, F.lit(2)), disguise(F.substr(longer, F.lit(3)))))
+        .when(kind == "iban", iban)
         .when(kind == "email", F.concat(disguise(F.substring_index(entity, "@", 1)), F.lit("@"), host, F.lit(".example.com")))
-        .when(kind.isin("male", "female", "family"), F.when(cyrillic, name("cyrillic")).otherwise(name("latin")))
+        .when(kind.isin("male", "female", "family"), names)
         .otherwise(disguise(longer))
     )
 

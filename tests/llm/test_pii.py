@@ -114,5 +114,23 @@ def test_a_possessive_is_no_part_of_the_name(spark):
     assert both[0] != both[1]
 
 
+def test_part_of_the_data_gets_the_same_surrogates(spark):
+    names = spark.createDataFrame([("family", f"name{i}") for i in range(6000)], "kind string, entity string")
+    whole = {r["entity"]: r["surrogate"] for r in pii.surrogates(names, "k").collect()}
+    half = {r["entity"]: r["surrogate"] for r in pii.surrogates(names.where("entity like '%7%'"), "k").collect()}
+    assert len(half) > 1000 and half.items() <= whole.items()
+
+
+def test_names_keep_script_and_gender_and_accounts_stay_valid(spark):
+    # Names and accounts made up for the test.
+    texts = ["Mr Παπαδόπουλος came", "госпожа Иванова и господин Иванов", "Dr Smith and Dr. Anna Lee", "to GB82 WEST 1234 5698 7654 32 today", "κυρία: Mrs Παππά"]
+    new = replaced(spark, texts)
+    assert re.fullmatch(r"Mr [Α-Ω][α-ωί]+ρίδης came", new[0])
+    assert re.fullmatch(r"госпожа [А-Я][а-я]+рова и господин [А-Я][а-я]+ров", new[1])
+    assert re.fullmatch(r"Dr [A-Z][a-z]+ler and Dr\. [A-Z][a-z]+na [A-Z][a-z]+ler", new[2]) and not set(new[2].split()) & {"Smith", "Anna", "Lee"}
+    account = re.fullmatch(r"to (GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d) today", new[3])[1].replace(" ", "")
+    assert account != "GB82WEST12345698765432" and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_no_documents(spark):
     assert pii.pseudonymised(spark.createDataFrame([], SCHEMA), "k").count() == 0
