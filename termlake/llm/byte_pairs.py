@@ -3,6 +3,9 @@
 The symbols of all words lie in one flat array. In each round every adjacent pair is looked
 up by binary search among the sorted merge keys, and each word merges its lowest-ranked pair
 wherever it occurs. Words with nothing left to merge leave the array, so late rounds are small.
+
+Long words are first cut where two bytes meet that stand side by side in no token: no merge can
+reach over such a point, and the parts merge at the same time.
 """
 
 from __future__ import annotations
@@ -45,12 +48,19 @@ class BytePairs:
         self._made_by_rank = made
         self._bytes = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
         self._first = np.cumsum(vocabulary.size) - vocabulary.size
+        inner = np.ones(len(self._bytes), bool)
+        inner[self._first[vocabulary.size > 0]] = False
+        self._met = np.zeros((256, 256), bool)  # bytes that follow each other in a token
+        self._met[self._bytes[:-1][inner[1:]], self._bytes[1:][inner[1:]]] = True
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words end to end, and how many each word has."""
         size = np.array([len(w) for w in words], np.int64)
-        symbols = self._byte[np.frombuffer(b"".join(words), np.uint8)]
-        word = np.repeat(np.arange(len(words)), size)
+        data = np.frombuffer(b"".join(words), np.uint8)
+        symbols, whole = self._byte[data], np.repeat(np.arange(len(words)), size)
+        cut = (whole[1:] != whole[:-1]) | ~self._met[data[:-1], data[1:]]
+        word = np.concatenate([[0], np.cumsum(cut)])[: len(data)]  # from here on, a part of one
+        whole = whole[np.append(True, cut)[: len(data)]]
         done_symbols, done_word = [], []
         while len(symbols):
             key = (symbols[:-1] << 32) | symbols[1:]
@@ -76,7 +86,7 @@ class BytePairs:
             return np.zeros(0, np.int64), np.zeros(len(words), np.int64)
         word = np.concatenate(done_word)
         order = np.argsort(word, kind="stable")
-        return np.concatenate(done_symbols)[order], np.bincount(word, minlength=len(words))
+        return np.concatenate(done_symbols)[order], np.bincount(whole[word], minlength=len(words))
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """As ``encode_words``, for pieces of text, which are split into words first.

@@ -1,4 +1,6 @@
 import os
+import random
+import time
 from hashlib import sha256
 from zlib import crc32
 
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 from termlake.llm import byte_pairs, token_files
 from termlake.llm.packed_ints import pack, unpack
-from termlake.llm.vocabulary import library_encoder, vocabulary_file
+from termlake.llm.vocabulary import Vocabulary, library_encoder, vocabulary_file
 
 SCHEMA = "doc_id long, text string, ids string"
 # Made up to meet every rule of the splitting: contractions, white space of all kinds, the
@@ -47,6 +49,15 @@ def test_any_text_has_the_tokenizers_own_ids(tokenizer, texts):
 
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 40), st.integers(0, 2**32 - 1)), max_size=900), st.integers(0, 900), st.integers(0, 900))
+def test_words_of_very_many_letters_are_encoded_in_parts(tokenizer):
+    pairs, rng = byte_pairs.BytePairs(Vocabulary(vocabulary_file())), random.Random(1)
+    for word in ("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=150_000)), "a" * 99_999, "éß東" * 30_000):
+        started = time.perf_counter()
+        ids, _ = pairs.encode_pieces([word.encode()])
+        assert time.perf_counter() - started < 5
+        assert ids.tolist() == tokenizer.encode(word, add_special_tokens=False).ids
+
+
 def test_packed_ids_come_back_whole_and_in_part(ids, a, b):
     packed = pack(np.array(ids, np.uint32))
     assert unpack(packed).tolist() == ids
