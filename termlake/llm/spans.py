@@ -18,6 +18,7 @@ import pyarrow as pa
 # a power of two, some texts (Thue-Morse words) would collide at any point.
 _PRIME = 2**31 - 1
 _POINTS = (0x3C6EF372, 0x1F83D9AB)
+_BLOCK = 1 << 15
 _powers = {step: np.ones(1, np.uint32) for point in _POINTS for step in (point, pow(point, -1, _PRIME))}
 
 #: Texts are worked on in runs of about this many bytes, to keep temporary arrays small.
@@ -50,13 +51,18 @@ class SpanHash:
     """
 
     def __init__(self, values: np.ndarray):
-        self._points = []
-        for point, half in zip(_POINTS, (values, values >> np.uint64(33))):
-            terms = (half & np.uint64(_PRIME)) * _power(point, len(values))
-            sums = np.zeros(len(values) + 1, np.uint64)
-            # Each term is below 2**32 now, so that sums can't overflow.
-            np.cumsum((terms & np.uint64(_PRIME)) + (terms >> np.uint64(31)), out=sums[1:])
-            self._points.append((sums, _power(pow(point, -1, _PRIME), len(values) + 1)))
+        n = len(values)
+        self._points = [(np.zeros(n + 1, np.uint64), _power(pow(point, -1, _PRIME), n + 1)) for point in _POINTS]
+        powers, prime, shift = [_power(point, n) for point in _POINTS], np.uint64(_PRIME), np.uint64(31)
+        for at in range(0, n, _BLOCK):  # blocks that stay in the processor's cache
+            half = values[at : at + _BLOCK]
+            for (sums, _), power in zip(self._points, powers):
+                terms = (half & prime) * power[at : at + _BLOCK]
+                part = sums[at + 1 : at + 1 + _BLOCK]
+                # Each term is below 2**32 now, so that sums can't overflow.
+                np.cumsum((terms & prime) + (terms >> shift), out=part)
+                part += sums[at]
+                half = half >> np.uint64(33)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         low, high = (
