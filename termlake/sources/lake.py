@@ -87,12 +87,15 @@ class Lake:
     # -- control tables ---------------------------------------------------------------
 
     def _read_or_empty(self, path: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-        except Exception as exc:  # a lake with no such table yet
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        files, place = self._folder(path)
+        if not files.exists(place):  # a lake with no such table yet
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+    def _folder(self, path: str):
+        """The file system that holds a folder, and the folder's place in it."""
+        place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), place
 
     def manifest(self) -> DataFrame:
         return self._read_or_empty(f"{self.root}/_manifest", MANIFEST_SCHEMA)
@@ -251,8 +254,8 @@ class Lake:
         kept = {r["path"] for r in needed.distinct().collect()}  # a few for each table and term
         gone = sorted(self._written - kept)
         for path in gone:
-            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(place, True)
+            files, place = self._folder(path)
+            files.delete(place, True)
             self._written.discard(path)
         return gone
 
