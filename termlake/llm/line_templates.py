@@ -9,6 +9,10 @@ A template is boilerplate if many documents hold it that are otherwise different
 many copies of them there are. Copies of one document, exact or near, share all of their lines
 too, but those are a matter for deduplication: they count as one document. They are told by
 least hashes of their word triples, taken in bands, of which near copies share at least one.
+
+Pages made up mostly of shared lines look like near copies in this way. They are told apart by
+what is left of them without the shared lines: in a near copy that is a line with a few changes,
+whose triples are mostly those of shared lines, while a page of its own has new ones.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.llm.places import with_keys, with_places
+from termlake.llm.places import check_of, with_keys, with_places
 from termlake.llm.spans import SpanHash, Texts, mix, runs
 from termlake.llm.tables import column, free_name, stored, with_new_text
 
@@ -32,6 +36,11 @@ DOCUMENTS = 10
 #: Texts with 6% of their word triples changed share a given band with a chance of 78%, texts
 #: with 5% of them in common share any with one of 1 in 20,000.
 BANDS, BAND_HASHES = 8, 4
+#: New word triples that make a text of its own out of what looks like a near copy. To get as
+#: many, a copy would need six changed words close together.
+OWN_TRIPLES = 16
+#: Parts that a common template's lines are spread over when templates are looked up.
+SALTS = 16
 
 _DIGIT = np.zeros(256, bool)
 _DIGIT[list(b"0123456789")] = True
@@ -50,18 +59,22 @@ def _bands(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return bands
 
 
+def _worded_lines(texts: Texts) -> tuple[np.ndarray, ...]:
+    """First word, end, text and number in the text of every line that has words."""
+    starts, ends, owner = texts.lines()
+    number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    low, high = np.searchsorted(texts.starts, starts), np.searchsorted(texts.starts, ends)
+    held = high > low
+    return low[held], high[held], owner[held], number[held]
+
+
 def parse(texts: Texts) -> dict[str, np.ndarray]:
     """The tree's leaf and the templates of every line that has words.
 
     ``content`` is a digest of all the text's words. ``bands`` has a row for each text that
     has words.
     """
-    starts, ends, owner = texts.lines()
-    number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-    low, high = np.searchsorted(texts.starts, starts), np.searchsorted(texts.starts, ends)
-    held = high > low
-    low, high, owner, number = low[held], high[held], owner[held], number[held]
-
+    low, high, owner, number = _worded_lines(texts)
     words = texts.span_hash()(texts.starts, texts.ends)
     content = SpanHash(words)(texts.first[:-1], texts.first[1:])
     bands = _bands(words, np.append(texts.first[:-1][texts.n_words > 0], len(words)))
@@ -103,14 +116,54 @@ def _lines(keyed: DataFrame) -> DataFrame:
     return keyed.mapInArrow(scan, _LINES)
 
 
-def _originals(lines: DataFrame) -> DataFrame:
-    """``content, original`` of the contents that have near copies: the same for all of them."""
-    bands = lines.where(F.size("bands") > 0).select("content", F.explode("bands").alias("band"))
+def _triples(texts: DataFrame) -> DataFrame:
+    """``content, doc, at, triples`` for each line of ``texts (content, doc, check, text)``."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content, doc, check = (batch.column(i).to_numpy() for i in range(3))
+            for first, run in runs(batch.column(3)):
+                low, high, owner, number = _worded_lines(run)
+                at = np.arange(len(run.starts))
+                words = SpanHash(run.span_hash()(run.starts, run.ends))
+                triples = words(at, np.minimum(at + 3, np.repeat(high, high - low))).view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(low, len(at)).astype(np.int32)), pa.array(triples))
+                own = first + owner
+                columns = [pa.array(content[own]), pa.array(doc[own]), pa.array(check[own] + number), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["content", "doc", "at", "triples"])
+
+    return texts.mapInArrow(scan, "content long, doc long, at long, triples array<long>")
+
+
+def _originals(contents: DataFrame) -> DataFrame:
+    """``content, original`` of those in ``contents (content, bands)`` that have near copies: the
+    same for all of them."""
+    bands = contents.select("content", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("content").alias("least"), F.max("content").alias("most"))
     shared = stored(shared.where("least < most").select("band", "least"), "shared-bands")
     return bands.join(shared, "band").groupBy("content").agg(F.min("least").alias("original"))
 
 
+def _with_own_text(keyed: DataFrame, common: DataFrame, copies: DataFrame) -> DataFrame:
+    """``content, original`` of those ``copies`` that have a text of their own besides the
+    ``common (doc, at, content)`` lines; near copies of such a text have the same original."""
+    one = F.min(F.struct("doc", check_of(F.col("at")).alias("check"))).alias("one")
+    texts = common.join(copies, "content", "left_semi").groupBy("content").agg(one).select("content", "one.*")
+    texts = keyed.join(stored(texts, "alike"), ["doc", "check"]).select("content", "doc", "check", "text")
+    marked = common.select("doc", "at", F.lit(True).alias("common")).distinct()
+    lines = stored(_triples(texts).join(marked, ["doc", "at"], "left"), "alike-lines")
+
+    known = lines.where("common").select(F.explode("triples").alias("triple"), F.lit(True).alias("known")).distinct()
+    left = lines.where("common is null").select("content", F.explode("triples").alias("triple")).distinct()
+    new = F.when(F.col("known").isNull(), F.col("triple"))
+    least = [F.min(F.when(new.isNotNull(), F.xxhash64(new, F.lit(i)))).alias(f"h{i}") for i in range(BANDS * BAND_HASHES)]
+    texts = left.join(known, "triple", "left").groupBy("content").agg(F.count(new).alias("new"), F.count("triple").alias("all"), *least)
+    bands = [F.xxhash64(F.lit(b), *(f"h{i}" for i in range(b, BANDS * BAND_HASHES, BANDS))) for b in range(BANDS)]
+    own = texts.where((F.col("new") >= OWN_TRIPLES) & (F.col("new") * 2 > F.col("all")))
+    own = stored(own.select("content", F.array(*bands).alias("bands")), "own-texts")
+    return own.join(_originals(own), "content", "left").select("content", F.coalesce("original", "content").alias("original"))
+
+
 def boilerplate(keyed: DataFrame) -> DataFrame:
     """``doc, at`` of the boilerplate lines in the texts of ``keyed (doc, check, text)``."""
     lines = stored(_lines(keyed), "lines")
@@ -119,10 +172,18 @@ def boilerplate(keyed: DataFrame) -> DataFrame:
         "doc", "at", "content", "first", F.explode(F.array_distinct("templates")).alias("template")
     )
     contents = near.where("first").select("template", "content").distinct()
-    originals = contents.join(stored(_originals(lines), "originals"), "content", "left")
-    different = originals.select("template", F.coalesce("original", "content").alias("original")).distinct()
+    held = contents.groupBy("template").count().where(F.col("count") >= DOCUMENTS)
+    held = held.select("template", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = near.withColumn("salt", F.pmod(F.xxhash64("doc", "at"), F.lit(SALTS)).cast("int"))
+    common = stored(salted.join(held, ["template", "salt"], "left_semi").select("doc", "at", "content", "template"), "common-lines")
+
+    copies = stored(_originals(lines.where(F.size("bands") > 0)), "originals")
+    own = stored(_with_own_text(keyed, common, copies), "own-originals")
+    originals = copies.join(own, "content", "left_anti").union(own)
+    different = common.select("template", "content").distinct().join(originals, "content", "left")
+    different = different.select("template", F.coalesce("original", "content").alias("original")).distinct()
     recurring = different.groupBy("template").count().where(F.col("count") >= DOCUMENTS)
-    return near.join(recurring, "template", "left_semi").select("doc", "at").distinct()
+    return common.join(recurring, "template", "left_semi").select("doc", "at").distinct()
 
 
 def without_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", dropped: str | None = None) -> DataFrame:

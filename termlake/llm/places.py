@@ -6,7 +6,7 @@ number hold a check of the text, which keeps rows apart that share an id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlake.llm.tables import column
@@ -24,9 +24,14 @@ def with_keys(docs: DataFrame, doc_id: str, text: str, doc: str = "doc", check:
     )
 
 
+def check_of(place: Column) -> Column:
+    """The check of the text that a place lies in."""
+    return F.shiftleft(F.shiftright(place, _PLACE), _PLACE)
+
+
 def with_places(keyed: DataFrame, places: DataFrame, doc: str = "doc", check: str = "check", at: str = "at") -> DataFrame:
     """``keyed`` and a list of the numbers that ``places (doc, at)`` has for each text, or null."""
-    upper = F.shiftleft(F.shiftright("at", _PLACE), _PLACE)
+    upper = check_of(F.col("at"))
     by_text = places.groupBy(F.col("doc").alias(doc), upper.alias(check)).agg(
         F.collect_list((F.col("at") - upper).cast("int")).alias(at)
     )

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from termlake.llm import line_templates
 
 SCHEMA = "doc_id long, text string, at string, n_chars long"
@@ -66,5 +68,27 @@ def test_texts_with_the_same_least_word_are_different(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {i: t.split("\n")[0] for i, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize(("pages", "shared"), [(30, 6), (300, 12), (30, 40)])
+def test_pages_that_are_mostly_boilerplate_lose_it(spark, pages, shared):
+    rng = random.Random(9)
+    common = [prose(rng) for _ in range(shared)]
+    own = [prose(rng, 25) for _ in range(pages)]
+    texts = ["\n".join([*common[:3], text, *common[3:]]) for text in own]
+    found = line_templates.without_boilerplate(made(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(own))
+
+
+def test_near_copies_of_a_few_such_pages_are_no_more_than_those_pages(spark):
+    rng = random.Random(10)
+    common = [prose(rng) for _ in range(12)]
+    texts = []
+    for _ in range(5):
+        words = prose(rng, 60).split()
+        for i in range(8):
+            texts.append("\n".join([*common, " ".join([*words[: 7 * i], f"changed{i}", *words[7 * i + 1 :]])]))
+    found = line_templates.without_boilerplate(made(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(enumerate(texts))
+
+
 def test_no_documents(spark):
     assert line_templates.without_boilerplate(made(spark, []).where("false")).count() == 0
