@@ -8,6 +8,8 @@ a folder is dropped at once, and the folder stays.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +35,22 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     df.sparkSession.sql(f"DROP TABLE {name}")
 
 
-def read_bucketed(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
-    """The rows of a folder that ``write_bucketed`` has written, with ``columns`` as SQL."""
+@contextmanager
+def bucketed_entry(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> Iterator[str]:
+    """A catalog name for a bucketed folder, to read it or add rows to it. The name goes, the
+    folder stays."""
     name, place = _entry(), path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet "
         f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS LOCATION '{place}'"
     )
-    df = spark.table(name)  # resolved here, so that the entry isn't needed any more
-    spark.sql(f"DROP TABLE {name}")
-    return df
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
+    """The rows of a folder that ``write_bucketed`` has written, with ``columns`` as SQL."""
+    with bucketed_entry(spark, path, columns, key, buckets) as name:
+        return spark.table(name)  # resolved here, so that the entry isn't needed any more
