@@ -1,19 +1,17 @@
 """Exact duplicates, found against an index of every text admitted so far.
 
 The index is a Parquet table bucketed and sorted by text digest. New documents are reduced
-to one row per digest and joined to it bucket by bucket, so the index itself is neither
-shuffled nor sorted again however large it grows. Texts never leave the scan: only digests
-and ids are shuffled.
+to one row per digest and joined to it once, bucket by bucket, so the index itself is never
+shuffled however large it grows. Texts never leave the scan: only digests and ids are shuffled.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlake.llm.tables import column, stored
+from termlake.sources.bucketed import bucketed_entry, read_bucketed
 
 
 def normalised(text: Column) -> Column:
@@ -30,15 +28,10 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         self.spark, self.buckets = spark, buckets
-        self.name = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
-        place = path.replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} (digest STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{place}'"
-        )
+        self._place = (spark, path, "digest STRING, keep_id BIGINT", "digest", buckets)
 
     def table(self) -> DataFrame:
-        return self.spark.table(self.name)
+        return read_bucketed(*self._place)
 
     def admit(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Add the new texts of ``docs`` to the index and say what becomes of each row.
@@ -60,13 +53,15 @@ class DigestIndex:
         groups = rows.groupBy(F.col("text_sha256").alias("digest")).agg(
             F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
         )
-        # The hint keeps the join on the index's own buckets and order at every size.
-        fresh = groups.join(self.table().hint("merge"), "digest", "left_anti").select("digest", "keep_id")
-        fresh.repartition(self.buckets, "digest").write.insertInto(self.name)
-        self.spark.catalog.refreshTable(self.name)
+        # The hint keeps the join on the index's own buckets at every size.
+        indexed = self.table().select("digest", F.col("keep_id").alias("known"), F.lit(True).alias("old")).hint("merge")
+        groups = stored(groups.join(indexed, "digest", "left"), "digest-groups")
+        fresh = groups.where("old is null").select("digest", "keep_id")
+        with bucketed_entry(*self._place) as name:
+            fresh.repartition(self.buckets, "digest").write.insertInto(name)
 
-        sizes = groups.select("digest", "group_size")
-        known = sizes.join(self.table().hint("merge"), "digest")
-        return rows.join(known, F.col("text_sha256") == F.col("digest")).select(
+        chosen = F.when(F.col("old"), F.col("known")).otherwise(F.col("keep_id"))
+        groups = groups.select("digest", chosen.alias("keep_id"), "group_size")
+        return rows.join(groups, F.col("text_sha256") == F.col("digest")).select(
             "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
         )

@@ -41,6 +41,12 @@ def test_later_batches_meet_the_stored_index(spark, scratch):
     assert index.table().count() == 3
 
 
+def test_no_table_is_left_in_the_catalog(spark, scratch):
+    before = spark.catalog.listTables()
+    admitted(spark, DigestIndex(spark, f"{scratch}/index", buckets=2), [(1, "a")])
+    assert spark.catalog.listTables() == before
+
+
 def test_no_rows(spark, scratch):
     assert admitted(spark, DigestIndex(spark, f"{scratch}/index", buckets=2), []) == []
 
