@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlake.llm.places import check_of, with_keys, with_places
+from termlake.llm.places import check_of, likely_among, with_keys, with_places
 from termlake.llm.spans import SpanHash, Texts, mix, runs
 from termlake.llm.tables import column, free_name, stored, with_new_text
 
@@ -149,7 +149,8 @@ def _with_own_text(keyed: DataFrame, common: DataFrame, copies: DataFrame) -> Da
     ``common (doc, at, content)`` lines; near copies of such a text have the same original."""
     one = F.min(F.struct("doc", check_of(F.col("at")).alias("check"))).alias("one")
     texts = common.join(copies, "content", "left_semi").groupBy("content").agg(one).select("content", "one.*")
-    texts = keyed.join(stored(texts, "alike"), ["doc", "check"]).select("content", "doc", "check", "text")
+    texts = stored(texts, "alike")
+    texts = likely_among(keyed, texts).join(texts, ["doc", "check"]).select("content", "doc", "check", "text")
     marked = common.select("doc", "at", F.lit(True).alias("common")).distinct()
     lines = stored(_triples(texts).join(marked, ["doc", "at"], "left"), "alike-lines")
 
