@@ -11,7 +11,8 @@ Layout under a lake root::
 
 A published copy is a whole copy, or one with layers of change rows on top that are merged
 when it is read. Adding a layer writes the new rows alone; ``compact`` makes the copy whole
-again. Every write goes to a folder no earlier run used and is recorded in the manifest only
+again. A layer may hold many batches: a copy is published after each, in name order, which has
+the layer's rows ``through`` that batch. Every write goes to a folder no earlier run used and is recorded in the manifest only
 after it succeeds; a folder is never written again, so an archive may simply name the copy it
 was published as. Readers see the old copy or the new one, whole, and a failed run is simply
 repeated. Records of the two logs have a folder each, so that several jobs may publish at once.
@@ -30,13 +31,13 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from termlake.columns import KEY
+from termlake.columns import BATCH, KEY
 from termlake.operators.merge import merge_bucketed
 from termlake.sources.bucketed import columns_ddl, read_bucketed, write_bucketed
 
 MANIFEST_SCHEMA = (
     "run_id bigint, table_name string, kind string, term_tag string, path string, "
-    "columns string, buckets int, layers array<string>, written_at timestamp"
+    "columns string, buckets int, layers array<string>, written_at timestamp, through string"
 )
 CURSOR_SCHEMA = (
     "run_id bigint, table_name string, term_tag string, last_seen timestamp, current_path string"
@@ -56,7 +57,8 @@ def new_run_id() -> int:
 class Copy:
     """A published copy of a table: a folder of whole rows, and folders of newer changes.
 
-    ``rows`` is the number of rows written to publish it, if it was published just now.
+    ``through`` is the last batch it has of its newest layer, null if it has them all. ``rows``
+    is the number of rows written to publish it, if it was published just now.
     """
 
     path: str
@@ -64,6 +66,7 @@ class Copy:
     buckets: int | None = None
     layers: tuple[str, ...] = ()
     rows: int | None = None
+    through: str | None = None
 
     @property
     def newest_path(self) -> str:
@@ -105,7 +108,7 @@ class Lake:
 
     def _record(self, run_id: int, table: str, kind: str, term_tag: str | None, copy: Copy) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        row = [(run_id, table, kind, term_tag, copy.path, copy.columns, copy.buckets, list(copy.layers), now)]
+        row = [(run_id, table, kind, term_tag, copy.path, copy.columns, copy.buckets, list(copy.layers), now, copy.through)]
         self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.parquet(
             f"{self.root}/_manifest/{run_id}-{uuid.uuid4().hex}"
         )
@@ -120,6 +123,18 @@ class Lake:
         row = [(run_id, table, term_tag, last_seen, copy.newest_path)]
         self.append_cursors(self.spark.createDataFrame(row, CURSOR_SCHEMA))
 
+    def _record_steps(self, run_id: int, table: str, term_tag: str | None, last_seen: dt.datetime | None, copy: Copy, last: str) -> None:
+        """Log the copies after each batch of the newest layer but the ``last`` one, as current
+        copies, the term's archives and cursors."""
+        layer = self.spark.read.parquet(copy.newest_path)
+        steps = layer.where(F.col(BATCH) < last).select(F.col(BATCH).alias("through")).distinct()
+        kinds = [(CURRENT, None)] + ([(ARCHIVE, term_tag)] if term_tag is not None else [])
+        row = [(run_id, table, k, t, copy.path, copy.columns, copy.buckets, list(copy.layers), dt.datetime.now(dt.timezone.utc), None) for k, t in kinds]
+        published = self.spark.createDataFrame(row, MANIFEST_SCHEMA).drop("through").crossJoin(steps)
+        published.coalesce(1).write.parquet(f"{self.root}/_manifest/{run_id}-{uuid.uuid4().hex}")
+        cursor = self.spark.createDataFrame([(run_id, table, term_tag, last_seen, copy.newest_path)], CURSOR_SCHEMA)
+        self.append_cursors(cursor.crossJoin(steps).withColumn("current_path", F.concat_ws("#", "current_path", "through")))
+
     def seed_cursors(self, cursors: DataFrame) -> None:
         """Start this lake's cursor table from an existing control table."""
         self.append_cursors(cursors.dropDuplicates())
@@ -129,7 +144,7 @@ class Lake:
         m = self.manifest().where((F.col("table_name") == table) & (F.col("kind") == kind))
         if term_tag is not None:
             m = m.where(F.col("term_tag") == term_tag)
-        row = m.orderBy(F.col("run_id").desc(), F.col("written_at").desc()).first()
+        row = m.orderBy(F.col("run_id").desc(), F.col("through").desc_nulls_first(), F.col("written_at").desc()).first()
         return _copy_of(row) if row else None
 
     # -- copies -----------------------------------------------------------------------
@@ -159,7 +174,13 @@ class Lake:
         base = read_bucketed(self.spark, copy.path, copy.columns, KEY, copy.buckets)
         if not copy.layers:
             return base
-        changes = self.spark.read.option("mergeSchema", "true").parquet(*copy.layers)
+        if copy.through is None:
+            changes = self.spark.read.option("mergeSchema", "true").parquet(*copy.layers)
+        else:
+            changes = self.spark.read.parquet(copy.newest_path).where(F.col(BATCH) <= copy.through)
+            if older := copy.layers[:-1]:
+                older = self.spark.read.option("mergeSchema", "true").parquet(*older)
+                changes = older.unionByName(changes, allowMissingColumns=True)
         return merge_bucketed(base, changes, copy.buckets)
 
     def write_current(self, df: DataFrame, table: str, run_id: int, placed_in: int | None = None) -> Copy:
@@ -172,19 +193,28 @@ class Lake:
         copy = self.latest(table, CURRENT)
         return self.read(copy) if copy else None
 
-    def add_changes(self, changes: DataFrame, table: str, run_id: int) -> Copy:
+    def add_changes(
+        self, changes: DataFrame, table: str, run_id: int, term_tag: str | None = None, last_seen: dt.datetime | None = None
+    ) -> Copy:
         """Publish the current copy with ``changes`` on top, writing these rows alone.
 
-        Rows that the copy has already do no harm.
+        A copy is published after each of their batches in name order, also as the archive of the
+        term given, and has a cursor row. The last one has all rows and is returned. Rows that the
+        copy has already do no harm.
         """
         current = self.latest(table, CURRENT)
         if current is None or current.buckets is None:
             raise ValueError(f"{table} has no current copy to add changes to")
         path, seen = f"{self.root}/{table}/changes/{run_id}", Observation()
-        changes.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        changes.observe(seen, F.count(F.lit(1)).alias("rows"), F.max(BATCH).alias("last")).write.parquet(path)
         self._written.add(path)
         copy = replace(current, layers=(*current.layers, path), rows=seen.get["rows"])
+        if seen.get["last"] is not None:
+            self._record_steps(run_id, table, term_tag, last_seen, copy, seen.get["last"])
         self._record(run_id, table, CURRENT, None, copy)
+        if term_tag is not None:
+            self.archive_published(copy, table, term_tag, run_id)
+        self.append_cursor(run_id, table, term_tag, last_seen, copy)
         return copy
 
     def compact(self, table: str, run_id: int) -> Copy | None:
@@ -213,7 +243,7 @@ class Lake:
 
     def _newest(self, *groups: str) -> DataFrame:
         """The manifest's newest row for each group."""
-        newest = F.max_by(F.struct("*"), F.struct("run_id", "written_at"))
+        newest = F.max_by(F.struct("*"), F.struct("run_id", F.col("through").isNull(), "through", "written_at"))
         return self.manifest().groupBy(*groups).agg(newest.alias("row")).select("row.*")
 
     def read_archive(self, table: str, term_tag: str | None = None) -> DataFrame | None:
@@ -261,4 +291,4 @@ class Lake:
 
 
 def _copy_of(row) -> Copy:
-    return Copy(row["path"], row["columns"], row["buckets"], tuple(row["layers"]))
+    return Copy(row["path"], row["columns"], row["buckets"], tuple(row["layers"]), through=row["through"])

@@ -6,9 +6,9 @@ Every micro-batch is applied with ``foreachBatch``:
 
 * :class:`ChangeApplier` types the rows and publishes them as a new layer of the table's
   current copy, so that a trigger writes no more than its own rows; the latest-row-per-key
-  rule is applied when the copy is read. It refreshes the term archive and appends a cursor
-  row naming the new copy (``last_seen`` unchanged, since the stream's read position lives in
-  its checkpoint). Rows keep their landing columns, so a micro-batch replayed after a failure
+  rule is applied when the copy is read. However many batches a trigger finds waiting, a copy
+  is published after each; it is also the term's archive and has a cursor row (``last_seen``
+  unchanged, since the stream's read position lives in its checkpoint). Rows keep their landing columns, so a micro-batch replayed after a failure
   changes nothing. Every so many triggers the layers are compacted into a whole copy.
 * :class:`AuditUpdater` keeps the batch audit: it logs the narrow change events of each
   micro-batch partitioned by table and batch, and recomputes the audit of the batches it
@@ -103,15 +103,16 @@ class ChangeApplier:
         if self.lake.latest(self.table, CURRENT) is None:
             self.lake.write_current(stored_form(self.base, self.record), self.table, new_run_id())
         typed = apply_schema(batch, self.columns, keep=(BATCH, LINE), with_action=True)
+        last_seen = self._last_seen()
+        copy = self.lake.add_changes(stored_form(typed, self.record), self.table, new_run_id(), self.term_tag, last_seen)
+        if len(copy.layers) < self.compact_after:
+            return
         run_id = new_run_id()
-        copy = self.lake.add_changes(stored_form(typed, self.record), self.table, run_id)
-        if len(copy.layers) >= self.compact_after:
-            run_id = new_run_id()
-            copy = self.lake.compact(self.table, run_id)
+        copy = self.lake.compact(self.table, run_id)
         if self.term_tag is not None:
             self.lake.archive_published(copy, self.table, self.term_tag, run_id)
-        self.lake.append_cursor(run_id, self.table, self.term_tag, self._last_seen(), copy)
-        if self.expire and not copy.layers:
+        self.lake.append_cursor(run_id, self.table, self.term_tag, last_seen, copy)
+        if self.expire:
             self.lake.expire()
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+from dataclasses import replace
 
 from termlake.operators import merge as mg
 from termlake.operators.schema import apply_schema, columns_of
@@ -92,6 +93,25 @@ def test_a_trigger_writes_its_own_rows_and_compaction_changes_none(spark, scratc
     assert feeds.current_of(lake, "t", record).where("value_name = 'b-back'").count() == 1
 
 
+def test_a_trigger_of_many_batches_publishes_a_copy_after_each(spark, scratch):
+    columns, names = columns_of(SCHEMA), sorted(BATCHES)
+    base = apply_schema(spark.createDataFrame([(1, "a", "1", ts(1), "f1", 1)], SNAP), columns, keep=("export_file", "line"))
+    lake = Lake(spark, f"{scratch}/lake")
+    rows = [(k, v, n, t, a, name, line) for name in names for k, v, n, t, a, line in BATCHES[name]]
+    feeds.ChangeApplier(lake, "t", columns, base, "2024SPRING")(spark.createDataFrame(rows, RAW), 0)
+    newest = lake.latest("t", "current")
+    assert newest.through is None
+    logged = lake.manifest().where("size(layers) > 0").select("kind", "through").collect()
+    assert sorted(map(tuple, logged), key=repr) == sorted([(k, b) for k in ("archive", "current") for b in (*names[:-1], None)], key=repr)
+    assert lake.cursors().where("table_name = 't'").count() == len(names)
+    record = [c.name for c in columns] + ["meta_action"]
+    for done, name in enumerate(names, start=1):
+        changes = apply_schema(spark.createDataFrame([r for r in rows if r[5] <= name], RAW), columns, keep=("batch", "line"), with_action=True)
+        copy = newest if done == len(names) else replace(newest, through=name)
+        held = lake.read(copy).select(*record).collect()
+        assert sorted(map(tuple, held)) == sorted(map(tuple, mg.merge_changes(base, changes).select(*record).collect()))
+
+
 def test_an_older_terms_archive_outlives_expired_copies(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake")
     for run, term in enumerate(["2023FALL", "2023FALL", "2024SPRING", "2024SPRING"]):
