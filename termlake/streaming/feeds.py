@@ -11,8 +11,8 @@ Every micro-batch is applied with ``foreachBatch``:
   unchanged, since the stream's read position lives in its checkpoint). Rows keep their landing columns, so a micro-batch replayed after a failure
   changes nothing. Every so many triggers the layers are compacted into a whole copy.
 * :class:`AuditUpdater` keeps the batch audit: it logs the narrow change events of each
-  micro-batch partitioned by table and batch, and recomputes the audit of the batches it
-  touched (and of their successors, whose late-row count depends on them) from that log.
+  micro-batch by landing day, and recomputes the audit of the batches it touched (and of their
+  successors, whose late-row count depends on them) from those days' log.
 
 No watermark is used: a late change is compared on its change time like any other and is
 never dropped for its age.
@@ -23,11 +23,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termlake.columns import ACTION, BATCH, LINE, TS, q
+from termlake.functions.zones import landed_at, utc_date
 from termlake.operators import audit as au
 from termlake.operators.schema import ColumnSpec, apply_schema
 from termlake.sources.lake import CURRENT, Lake, new_run_id
@@ -144,6 +145,10 @@ class AuditUpdater:
     def events_path(self) -> str:
         return f"{self.root}/events"
 
+    @property
+    def batches_path(self) -> str:
+        return f"{self.root}/batches"
+
     @property
     def audit_path(self) -> str:
         return f"{self.root}/audit"
@@ -151,30 +156,32 @@ class AuditUpdater:
     def __call__(self, events: DataFrame, epoch_id: int) -> None:
         if events.isEmpty():
             return
-        spark = events.sparkSession
-        # Partitioned by table, batch and epoch: a replayed epoch overwrites its own
-        # partitions only, and later reads prune to the batches they need.
-        (
-            events.withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name", BATCH, "epoch")
-            .parquet(self.events_path)
-        )
-        logged = spark.read.parquet(self.events_path).drop("epoch")
-        batches = logged.select("table_name", BATCH).distinct()
+        spark, epoch = events.sparkSession, F.lit(epoch_id).cast("bigint")
+        # Parted by epoch too: a replayed epoch overwrites its own rows only.
+        _overwrite(events.withColumns({"day": _landing_day(), "epoch": epoch}), self.events_path, "day", "epoch")
+        _overwrite(events.select("table_name", BATCH).distinct().withColumn("epoch", epoch), self.batches_path, "epoch")
+        batches = spark.read.parquet(self.batches_path)
         landings = au.batch_landings(batches)
-        touched = events.select("table_name", BATCH).distinct()
+        touched = batches.where(F.col("epoch") == epoch_id).select("table_name", BATCH)
         # A touched batch and the batch after it (whose late rows depend on its landing).
         nxt = landings.join(
             touched.withColumnRenamed(BATCH, "prev_batch"), ["table_name", "prev_batch"], "left_semi"
         ).select("table_name", BATCH)
         affected = touched.unionByName(nxt).distinct()
-        scope = logged.join(affected, ["table_name", BATCH], "left_semi")
-        audit = au.batch_audit(scope, landings).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(
-            self.audit_path
-        )
+        days = [r["day"] for r in affected.select(_landing_day().alias("day")).distinct().collect()]
+        logged = spark.read.option("basePath", self.events_path).parquet(*[f"{self.events_path}/day={day}" for day in days])
+        scope = logged.drop("day", "epoch").join(affected, ["table_name", BATCH], "left_semi")
+        _overwrite(au.batch_audit(scope, landings).withColumn("epoch", epoch), self.audit_path, "epoch")
+
+
+def _landing_day() -> Column:
+    """The UTC day a batch landed, as the name of its folder."""
+    return F.coalesce(utc_date(landed_at(F.col(BATCH))).cast("string"), F.lit("unknown"))
+
+
+def _overwrite(rows: DataFrame, path: str, *parts: str) -> None:
+    """Write ``rows``, replacing only the parts of the folder that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def audit_stream(streams: dict[str, DataFrame], updater: AuditUpdater, checkpoint: str) -> StreamingQuery:

@@ -147,3 +147,20 @@ def test_audit_stream_equals_batch_audit(spark, scratch):
     got = feeds.published_audit(spark, updater)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
     assert dt is not None
+
+
+def test_audit_log_has_one_folder_for_a_days_batches(spark, scratch):
+    from termlake.operators import audit as au
+    from termlake.sources.landing import change_events
+
+    names = [f"20240102T{hour:02d}0000Z-001-{hour:05d}" for hour in range(12)]
+    rows = [(k, "a", "1", ts(1), "U", name, k) for name in names for k in range(3)]
+    updater = feeds.AuditUpdater(f"{scratch}/audit")
+    late = change_events(spark.createDataFrame(rows[18:], RAW), "t")
+    early = change_events(spark.createDataFrame(rows[:18], RAW), "t")
+    for epoch, events in enumerate([late, early, early]):
+        updater(events, min(epoch, 1))  # the last one is delivered again
+    folders = {os.path.relpath(path, updater.events_path) for path, _, files in os.walk(updater.events_path) if any(f.endswith(".parquet") for f in files)}
+    assert folders == {"day=2024-01-02/epoch=0", "day=2024-01-02/epoch=1"}
+    got, expected = feeds.published_audit(spark, updater), au.batch_audit(late.union(early))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
