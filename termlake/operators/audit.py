@@ -21,6 +21,7 @@ from termlake.functions.zones import landed_at, utc_date
 from termlake.operators.ordered import previous_value, prior_max, running_sums
 
 TABLE = "table_name"
+ROWS_PER_TASK = 250_000
 
 
 def batch_landings(changes: DataFrame) -> DataFrame:
@@ -37,33 +38,44 @@ def batch_landings(changes: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_per_batch(changes: DataFrame, column: str, out: str, partitions: int) -> DataFrame:
+    """Per (table, batch): how many different values ``column`` has, nulls aside."""
+    pairs = changes.where(F.col(column).isNotNull()).select(TABLE, BATCH, column)
+    return pairs.repartition(partitions, TABLE, BATCH, column).distinct().groupBy(TABLE, BATCH).agg(F.count(F.lit(1)).alias(out))
+
+
 def batch_audit(changes: DataFrame, landings: DataFrame | None = None) -> DataFrame:
     """Per (table, batch): landing time, rows, distinct rows, keys, deletes, null change
     times and rows older than the previous batch's landing.
 
     ``landings`` (from :func:`batch_landings`) may cover more batches than ``changes``,
     so the audit of a few batches can be computed with every batch's predecessor known.
+
+    Rows are summed where they are read, next to the landings (a short row for each batch).
+    Only distinct values are shuffled, to so many tasks that each holds ``ROWS_PER_TASK`` or so.
     """
     if landings is None:
         landings = batch_landings(changes)
     late = F.coalesce(F.col(TS) < F.col("prev_landed"), F.lit(False))
-    return (
-        changes.join(landings, [TABLE, BATCH])
+    sums = (
+        changes.join(F.broadcast(landings.select(TABLE, BATCH, "landed", "prev_landed")), [TABLE, BATCH])
         .groupBy(TABLE, BATCH, "landed")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(LINE).alias("distinct_rows"),
-            F.count_distinct(KEY).alias("keys"),
             F.count_if(F.col("is_delete")).alias("deletes"),
             F.count_if(F.col("ts_cell").isNull() | F.col("ts_cell").isin(*NULL_TOKENS)).alias("null_ts"),
             F.count_if(late).alias("late_rows"),
         )
-        .select(
-            TABLE,
-            BATCH,
-            "landed",
-            *[F.col(c).cast("bigint").alias(c) for c in ("rows", "distinct_rows", "keys", "deletes", "null_ts", "late_rows")],
-        )
+    )
+    usual = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, changes.count() // ROWS_PER_TASK + 1)
+    lines = _distinct_per_batch(changes, LINE, "distinct_rows", partitions)
+    keys = _distinct_per_batch(changes, KEY, "keys", partitions)
+    counts = ("rows", "distinct_rows", "keys", "deletes", "null_ts", "late_rows")
+    return (
+        sums.join(lines, [TABLE, BATCH], "left")
+        .join(keys, [TABLE, BATCH], "left")
+        .select(TABLE, BATCH, "landed", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts])
     )
 
 

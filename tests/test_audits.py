@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from termlake.operators import audit
 from termlake.operators import merge as mg
 from termlake.plans import jobs
 from termlake.sources.landing import Landing
@@ -63,3 +66,16 @@ def test_replay_matches_merging_batch_by_batch(spark, root):
     final = state.select(*cols)
     merged = jobs.merge_sections(spark, root)
     assert final.exceptAll(merged).count() == 0 and merged.exceptAll(final).count() == 0
+
+
+def test_batch_audit_spreads_distinct_values_by_their_number(spark, monkeypatch):
+    names = ["20240102T000000Z-001-00001", "20240103T000000Z-001-00002"]
+    rows = [("t", n % 7 or None, names[n % 2], n % 50, dt.datetime(2024, 1, 1 + n % 3), "x", n % 5 == 0) for n in range(400)]
+    events = spark.createDataFrame(rows, "table_name string, key_id long, batch string, line long, meta_ts timestamp, ts_cell string, is_delete boolean")
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 10)
+    found = audit.batch_audit(events)
+    assert found._jdf.queryExecution().executedPlan().toString().count(", 41), REPARTITION_BY_NUM") >= 2
+    counts = ("rows", "distinct_rows", "keys", "deletes", "null_ts", "late_rows")
+    got = {r["batch"]: tuple(r[c] for c in counts) for r in found.collect()}
+    late = sum(r[4] < dt.datetime(2024, 1, 2) for r in rows if r[2] == names[1])
+    assert got == {names[0]: (200, 25, 6, 40, 0, 0), names[1]: (200, 25, 6, 40, 0, late)}
