@@ -51,15 +51,15 @@ def stored_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_change_stream(
-    spark: SparkSession, folder: str, schema, files_per_trigger: int = 64
+    spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None, bytes_per_trigger: int = 1 << 30
 ) -> DataFrame:
-    """A stream of the raw change rows of the Parquet files landing under ``folder``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    """A stream of the raw change rows of the Parquet files landing under ``folder``.
+
+    A trigger takes as many waiting files as make up ``bytes_per_trigger``, at least one, so that
+    a long backlog of small batches needs few triggers; or ``files_per_trigger`` files, if given.
+    """
+    most = {"maxBytesPerTrigger": bytes_per_trigger} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **most).parquet(folder)
 
 
 class ChangeApplier:

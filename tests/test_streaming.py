@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import json
 import os
 from dataclasses import replace
@@ -112,6 +113,23 @@ def test_a_trigger_of_many_batches_publishes_a_copy_after_each(spark, scratch):
         assert sorted(map(tuple, held)) == sorted(map(tuple, mg.merge_changes(base, changes).select(*record).collect()))
 
 
+def test_a_trigger_takes_waiting_files_by_their_size(spark, scratch):
+    rows = spark.range(150).selectExpr("id AS key_id", "CAST(id AS string) AS batch")
+    rows.repartitionByRange(150, "key_id").write.parquet(f"{scratch}/landing")
+    assert len(glob.glob(f"{scratch}/landing/*.parquet")) > 100
+
+    def triggers(name, **limit):
+        stream = feeds.read_change_stream(spark, f"{scratch}/landing", rows.schema, **limit)
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/{name}-checkpoint")
+        writer.trigger(availableNow=True).start(f"{scratch}/{name}").awaitTermination()
+        assert sorted(r["key_id"] for r in spark.read.parquet(f"{scratch}/{name}").collect()) == list(range(150))
+        return len(glob.glob(f"{scratch}/{name}-checkpoint/commits/[0-9]*"))
+
+    size = sum(map(os.path.getsize, glob.glob(f"{scratch}/landing/*.parquet")))
+    assert triggers("all") == 1
+    assert 3 <= triggers("thirds", bytes_per_trigger=size // 3) <= 5
+
+
 def test_an_older_terms_archive_outlives_expired_copies(spark, scratch):
     lake = Lake(spark, f"{scratch}/lake")
     for run, term in enumerate(["2023FALL", "2023FALL", "2024SPRING", "2024SPRING"]):
