enrollment_history: shuffle each row once, not five times

Symptom: enrollment_history wrote 431 MB and read 601 MB of shuffle data for 0.06 GB of input, and stored all rows twice on disk in between.
Evidence: The plan had 11 exchanges. Whole rows were shuffled to pick one per change time, then by range and by record again for the version number, and twice more for the end of validity, so that one very busy record never lands in one task.
Fix: Rows are shuffled once, by record, and all three steps use that. Only records with more rows than a task's share, found by a sketch in one pass over the keys, still go through ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1034 -> 779 s, shuffle 4.39 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.25 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 310 -> 235 MB; at 6 GB of input CPU 4208 -> 2951 s, shuffle 26.33 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 7.49 GB, longest task 55 -> 46 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 1072 -> 738 s, shuffle 4.45 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.23 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 310 -> 302 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlake.columns import ACTION, BATCH, EXPORT_FILE, KEY, LANDING_COLUMNS, LINE, TS, q
-from termlake.operators.ordered import previous_value, running_sum, with_position
+from termlake.operators.ordered import large_groups, previous_value, running_sum, with_position
 
 SOURCE = "_source"
 _ORDER_TAG = "_order_tag"
@@ -133,9 +133,16 @@ def merge_ranked(
     keys: Sequence[str] | None = None,
     key_match: str = "prefix",
     tiebreak: Sequence[Column] = (),
+    together: Sequence[str] = (),
 ) -> DataFrame:
-    """Union base and changes and keep the winner per key, with landing columns kept."""
+    """Union base and changes and keep the winner per key, with landing columns kept.
+
+    With ``together``, some of the keys, the rows are shuffled by these alone, so that later
+    windows over them need no shuffle of their own.
+    """
     u = union_changes(with_arrival(base, False), with_arrival(changes, True), source=None)
+    if together:
+        u = u.repartition(*[q(c) for c in together])
     order = list(tiebreak) + _arrival_tiebreak(u)
     keys = key_columns(u.drop(SOURCE, _ORDER_TAG, _ORDER_LINE), keys, key_match)
     return latest_per_key(u, keys, TS, order)
@@ -290,16 +297,25 @@ def history(base: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
     the newest) and the row's own values.
 
     Rows with the same key and change time are one version, the one that would win a merge;
-    rows without a change time are left out.
+    rows without a change time are left out. All rows of a record are shuffled to one task,
+    once, but records too large for that are spread over many.
     """
-    rows = merge_ranked(base.where(q(TS).isNotNull()), changes.where(q(TS).isNotNull()), [key, TS])
+    changes = changes.withColumn(key, q(key).cast(base.schema[key].dataType))
+    large = large_groups(base.select(q(key)).union(changes.select(q(key))), [key])
+    if large is None:
+        return _versions(base, changes, key, spread=False)
+    others = _versions(base.where(~large), changes.where(~large), key, spread=False)
+    return others.union(_versions(base.where(large), changes.where(large), key, spread=True))
+
+
+def _versions(base: DataFrame, changes: DataFrame, key: str, spread: bool) -> DataFrame:
+    together = [] if spread else [key]
+    rows = merge_ranked(base.where(q(TS).isNotNull()), changes.where(q(TS).isNotNull()), [key, TS], together=together)
     rows = rows.drop(SOURCE, _ORDER_TAG, _ORDER_LINE, *LANDING_COLUMNS)
     values = [c for c in rows.columns if c not in (key, TS)]
-    rows = rows.select(
-        q(key), q(TS).alias("valid_from"), (-F.unix_micros(q(TS))).alias("_back"), F.lit(1).alias("_one"), *[q(c) for c in values]
-    )
-    counted = running_sum(rows, [key], ["valid_from"], "_one", "version")
-    spans = previous_value(counted, [key], ["_back"], "valid_from", "valid_to")
+    rows = rows.select(q(key), q(TS).alias("valid_from"), F.lit(1).alias("_one"), *[q(c) for c in values])
+    counted = running_sum(rows, [key], ["valid_from"], "_one", "version", spread=spread)
+    spans = previous_value(counted, [key], ["valid_from"], "valid_from", "valid_to", spread=spread, backwards=True)
     return spans.select(q(key), F.col("version").cast("bigint").alias("version"), "valid_from", "valid_to", *[q(c) for c in values])
 
 

@@ -6,6 +6,10 @@ records, so these helpers instead range-partition on the full order (a hot group
 spans many tasks), scan each range locally and carry the result of earlier ranges in with
 a small per-range summary. The ranged rows are checkpointed to the session's shared
 checkpoint directory so both passes see the same ranges.
+
+Ranges shuffle and store the rows several times, which only large groups need. A caller
+can find those with :func:`large_groups` and scan the others with ``spread=False``: a plain
+window, which shuffles rows once, or not at all if their groups already lie together.
 """
 
 from __future__ import annotations
@@ -15,9 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlake.columns import q
 from termlake.workspace import checkpoint_root
 
 _PID = "_pid"
+# Spark's windows buffer this many rows of a group before they spill: a group of no more is
+# never worth spreading, however few rows the other tasks have.
+SMALL_GROUP = 4096
 
 
 def _partitions(df: DataFrame) -> int:
@@ -25,6 +33,23 @@ def _partitions(df: DataFrame) -> int:
     return max(int(conf), 1)
 
 
+def large_groups(df: DataFrame, group: Sequence[str]) -> Column | None:
+    """A condition that holds for rows of groups with more rows than a task's usual share.
+
+    None if there is no such group. There are fewer of them than shuffle partitions. They are
+    found by their hash in one pass that shuffles only a sketch for each task; a row of another
+    group with the same hash is taken for one of theirs.
+    """
+    tasks = _partitions(df)
+    hashed = F.xxhash64(*[q(c) for c in group])
+    found = df.select(hashed.alias("_group")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(_group, {min(tasks, 10_000)})").alias("top")
+    ).first()
+    share = max(found["rows"] / tasks, SMALL_GROUP)
+    large = [t["item"] for t in found["top"] if t["count"] > share]
+    return hashed.isin(large) if large else None
+
+
 def ranged(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted on ``order``, tagged with their range number."""
     checkpoint_root(df.sparkSession)
@@ -41,10 +66,14 @@ def prior_max(
     value: str,
     out: str,
     partitions: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same group strictly earlier
     in ``order`` (nulls skipped; null when there is none). ``order`` must be unique
     within a group."""
+    if not spread:
+        whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(whole))
     r = ranged(df, [*group, *order], partitions)
     before = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1
@@ -67,18 +96,23 @@ def previous_value(
     value: str,
     out: str,
     partitions: int | None = None,
+    spread: bool = True,
+    backwards: bool = False,
 ) -> DataFrame:
-    """Add ``out``: ``value`` of the row just before in ``order`` within the same group."""
+    """Add ``out``: ``value`` of the row just before in ``order`` within the same group, or of
+    the row just after if the rows are read ``backwards``."""
+    near, nearest = (F.lead, F.min) if backwards else (F.lag, F.max)
+    if not spread:
+        return df.withColumn(out, near(value).over(Window.partitionBy(*group).orderBy(*order)))
     r = ranged(df, [*group, *order], partitions)
     w = Window.partitionBy(_PID, *group).orderBy(*order)
-    local = r.withColumn("_local", F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
-    )
+    local = r.withColumn("_local", near(value).over(w)).withColumn("_first", near(F.lit(True)).over(w).isNull())
     last = r.groupBy(_PID, *group).agg(
-        F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last")
+        nearest(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last")
     )
-    earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(_PID, *group, F.max("_last").over(earlier)["_v"].alias("_carry"))
+    passed = F.col(_PID).desc() if backwards else F.col(_PID)
+    earlier = Window.partitionBy(*group).orderBy(passed).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(_PID, *group, nearest("_last").over(earlier)["_v"].alias("_carry"))
     return (
         local.join(carry, [_PID, *group], "left")
         .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_local")))
@@ -122,10 +156,11 @@ def running_sum(
     value: str,
     out: str,
     partitions: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows of the same group up to and including
     this one in ``order``."""
-    return running_sums(df, group, order, {out: value}, partitions)
+    return running_sums(df, group, order, {out: value}, partitions, spread)
 
 
 def running_sums(
@@ -134,8 +169,12 @@ def running_sums(
     order: Sequence[str],
     sums: dict[str, str],
     partitions: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Add one running sum per ``{out: value}`` entry, all in one ordered scan."""
+    if not spread:
+        whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.select("*", *[F.sum(value).over(whole).alias(out) for out, value in sums.items()])
     r = ranged(df, [*group, *order], partitions)
     upto = Window.partitionBy(_PID, *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

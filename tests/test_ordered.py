@@ -2,10 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from termlake.operators import ordered
 from termlake.operators.ordered import prior_max, previous_value, running_sum, running_sums, with_position
 
+BOTH_WAYS = pytest.mark.parametrize("how", [{"partitions": 6}, {"spread": False}], ids=["ranges", "whole groups"])
+
 
 def _rows():
     rng = random.Random(7)
@@ -32,10 +36,11 @@ def _by_group(rows):
     return groups
 
 
-def test_prior_max_matches_brute_force(spark):
+@BOTH_WAYS
+def test_prior_max_matches_brute_force(spark, how):
     got = {
         (r["g"], r["o"]): r["pm"]
-        for r in prior_max(_frame(spark), ["g"], ["o"], "v", "pm", partitions=6).collect()
+        for r in prior_max(_frame(spark), ["g"], ["o"], "v", "pm", **how).collect()
     }
     want = {}
     for g, seq in _by_group(_rows()).items():
@@ -47,10 +52,11 @@ def test_prior_max_matches_brute_force(spark):
     assert got == want
 
 
-def test_previous_value_matches_brute_force(spark):
+@BOTH_WAYS
+def test_previous_value_matches_brute_force(spark, how):
     got = {
         (r["g"], r["o"]): r["pv"]
-        for r in previous_value(_frame(spark), ["g"], ["o"], "v", "pv", partitions=6).collect()
+        for r in previous_value(_frame(spark), ["g"], ["o"], "v", "pv", **how).collect()
     }
     want = {}
     for g, seq in _by_group(_rows()).items():
@@ -61,9 +67,20 @@ def test_previous_value_matches_brute_force(spark):
     assert got == want
 
 
-def test_running_sum_matches_brute_force(spark):
+@BOTH_WAYS
+def test_previous_value_read_backwards_is_the_next(spark, how):
+    got = previous_value(_frame(spark), ["g"], ["o"], "v", "nv", backwards=True, **how).collect()
+    want = {}
+    for g, seq in _by_group(_rows()).items():
+        for (o, _), (_, following) in zip(seq, [*seq[1:], (None, None)]):
+            want[(g, o)] = following
+    assert {(r["g"], r["o"]): r["nv"] for r in got} == want
+
+
+@BOTH_WAYS
+def test_running_sum_matches_brute_force(spark, how):
     df = _frame(spark).withColumn("v", F.coalesce("v", F.lit(0)))
-    got = {(r["g"], r["o"]): r["rs"] for r in running_sum(df, ["g"], ["o"], "v", "rs", partitions=6).collect()}
+    got = {(r["g"], r["o"]): r["rs"] for r in running_sum(df, ["g"], ["o"], "v", "rs", **how).collect()}
     want = {}
     for g, seq in _by_group(_rows()).items():
         total = 0
@@ -73,9 +90,10 @@ def test_running_sum_matches_brute_force(spark):
     assert got == want
 
 
-def test_running_sums_match_brute_force(spark):
+@BOTH_WAYS
+def test_running_sums_match_brute_force(spark, how):
     df = _frame(spark).withColumn("v", F.coalesce("v", F.lit(0))).withColumn("one", F.lit(1))
-    out = running_sums(df, ["g"], ["o"], {"rs": "v", "n": "one"}, partitions=6).collect()
+    out = running_sums(df, ["g"], ["o"], {"rs": "v", "n": "one"}, **how).collect()
     got = {(r["g"], r["o"]): (r["rs"], r["n"]) for r in out}
     want = {}
     for g, seq in _by_group(_rows()).items():
@@ -94,3 +112,11 @@ def test_with_position_numbers_rows_in_order(spark):
     # The partitions, read in turn, already hold the rows in order.
     assert [(r["g"], r["o"]) for r in out] == want
     assert sorted(r["pos"] for r in out) == list(range(1, len(want) + 1))
+
+
+def test_only_groups_above_a_share_of_the_rows_are_large(spark, monkeypatch):
+    df = _frame(spark)
+    assert ordered.large_groups(df, ["g"]) is None
+    monkeypatch.setattr(ordered, "SMALL_GROUP", 2)
+    assert [r["g"] for r in df.where(ordered.large_groups(df, ["g"])).select("g").distinct().collect()] == ["hot"]
+    assert ordered.large_groups(df.limit(0), ["g"]) is None

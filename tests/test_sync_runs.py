@@ -1,9 +1,11 @@
 import logging
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from termlake.operators import merge as mg
+from termlake.operators import ordered
 from termlake.operators import schema as sch
 from termlake.plans import jobs, sync
 from termlake.sources.lake import Lake
@@ -100,6 +102,36 @@ def test_history_orders_versions_by_change_time(spark):
     ]
 
 
+def test_history_shuffles_rows_once_unless_a_record_is_large(spark, monkeypatch):
+    rng, rows = random.Random(5), []
+    for n in range(400):
+        key = 1 if n % 2 else rng.choice([None, *range(2, 30)])
+        rows.append((key, f"v{n}", rng.choice([None, *range(200)]), "U", f"b{n % 7}", n))
+    rows += rows[:40]  # a batch that landed twice
+    changes = spark.createDataFrame(rows, "key_id long, v string, at long, meta_action string, batch string, line long")
+    changes = changes.withColumn("meta_ts", F.timestamp_seconds("at")).drop("at")
+    base = changes.where("line % 50 = 0").select("key_id", F.lit("exported").alias("v"), "meta_ts", F.lit("f").alias("export_file"), "line")
+    best = {}
+    for key, v, at, _, batch, line in rows:
+        if at is not None:
+            best[key, at] = max(best.get((key, at), ("",)), (batch, line, v))
+    expected = set()
+    for key in {key for key, _ in best}:
+        times = sorted(at for k, at in best if k == key)
+        expected |= {(key, n, at, to, best[key, at][2]) for n, (at, to) in enumerate(zip(times, [*times[1:], None]), 1)}
+
+    def found(history):
+        got = history.select("key_id", "version", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"), "v").collect()
+        assert len(got) == len(expected)
+        return {tuple(r) for r in got}
+
+    once = mg.history(base, changes)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found(once) == expected
+    monkeypatch.setattr(ordered, "SMALL_GROUP", 50)
+    assert found(mg.history(base, changes)) == expected
+
+
 def test_batches_have_the_schema_fetched_last_before_them(spark):
     schemas = spark.sql("select * from values (1L, 't', 1L, timestamp'2024-01-02'), (2L, 't', 2L, timestamp'2024-02-02') as s(schema_id, table_name, version, fetched_at)")
     batches = spark.sql("select * from values ('t', 'a', timestamp'2024-01-01'), ('t', 'b', timestamp'2024-01-09'), ('t', 'c', timestamp'2024-02-02'), ('u', 'd', timestamp'2024-02-02') as b(table_name, batch, landed_at)")
