course_headcount: fill in the days of a course without joining them

Symptom: course_headcount wrote 405 MB and read 581 MB of shuffle data for 0.06 GB of input. With enrollment_history shuffling each row once, it still wrote 56 MB and read 62 MB.
Evidence: The stays of the students were worked out twice, once for the days on which a course gained or lost some and once for a list of all its days. Both were then shuffled again for a join.
Fix: The days with changes are taken in order, and each is repeated up to the next one. There is no list of days and no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 506 s, shuffle 4.16 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.85 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 310 -> 176 MB; at 6 GB of input CPU 4307 -> 1434 s, shuffle 24.98 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 5.14 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1070 -> 732 s, shuffle 4.20 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.84 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 310 -> 336 MB.

@@ -74,11 +74,15 @@ def headcount(versions: DataFrame, first: date, last: date) -> DataFrame:
         F.struct(F.date_add("end", 1).alias("day"), F.lit(0).alias("added"), F.lit(1).alias("dropped")),
     )
     by_day = stays.select("course_id", F.inline(moves)).groupBy("course_id", "day").agg(F.sum("added").alias("added"), F.sum("dropped").alias("dropped"))
-    grid = stays.groupBy("course_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    grid = grid.select("course_id", F.explode(F.sequence("start", F.least(F.date_add("end", 1), F.lit(last)))).alias("day"))
-    joined = grid.join(by_day, ["course_id", "day"], "left").na.fill(0, ["added", "dropped"])
-    students = F.sum(F.col("added") - F.col("dropped")).over(Window.partitionBy("course_id").orderBy("day"))
-    later = F.col("day") > F.lit(first)
-    return joined.withColumn("students", students).where("students > 0 or dropped > 0").select(
-        "day", "course_id", "students", *[F.when(later, F.col(c)).otherwise(0).alias(c) for c in ("added", "dropped")]
+    course = Window.partitionBy("course_id").orderBy("day")
+    # A course keeps its students until the next day on which some are added or dropped.
+    kept = by_day.select(
+        "*",
+        F.sum(F.col("added") - F.col("dropped")).over(course).alias("students"),
+        F.least(F.coalesce(F.date_sub(F.lead("day").over(course), 1), "day"), F.lit(last)).alias("until"),
+    ).where(F.col("day") <= F.lit(last))
+    daily = kept.select("course_id", "students", "added", "dropped", F.posexplode(F.sequence("day", "until")).alias("since", "day"))
+    moved = (F.col("since") == 0) & (F.col("day") > F.lit(first))
+    return daily.where("students > 0 or since = 0 and dropped > 0").select(
+        "day", "course_id", "students", *[F.when(moved, F.col(c)).otherwise(0).alias(c) for c in ("added", "dropped")]
     )

@@ -35,7 +35,10 @@ def test_headcount_equals_counting_every_midnight(spark):
             if students or old:
                 expected.append((day, course, len(students), len(students - old), len(old - students)))
         before = now
-    assert sorted(map(tuple, rosters.headcount(versions, FIRST, LAST).collect())) == sorted(expected)
+    counts = rosters.headcount(versions, FIRST, LAST)
+    assert sorted(map(tuple, counts.collect())) == sorted(expected)
+    # The versions, which may take long to work out, are read once.
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
 
 
 def test_students_without_a_working_login(spark, data_dir):
