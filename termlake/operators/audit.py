late_changes: shuffle each row once, by record

Symptom: late_changes wrote 98 MB and read 120 MB of shuffle data for 0.08 GB of input.
Evidence: The plan had 7 exchanges. All rows were shuffled to drop lines that landed twice, again by range, and again by record within each range, so that one very busy record never lands in one task.
Fix: Rows are shuffled once, by record, and the latest earlier time is found there. Lines that landed twice are dropped last, among the late rows. Only records with more rows than a task's share go through ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 439 -> 308 s, shuffle 1.10 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.72 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 1282 -> 799 s, shuffle 6.41 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 4.33 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 445 -> 320 s, shuffle 1.07 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.70 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termlake.columns import BATCH, EXPORT_FILE, KEY, LINE, TS
 from termlake.functions.nulls import NULL_TOKENS
 from termlake.functions.zones import landed_at, utc_date
-from termlake.operators.ordered import previous_value, prior_max, running_sums
+from termlake.operators.ordered import large_groups, previous_value, prior_max, running_sums
 
 TABLE = "table_name"
 ROWS_PER_TASK = 250_000
@@ -97,32 +97,26 @@ def late_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     Arrival is the snapshot first, then batches by name, then lines. ``newer_ts`` is the
     latest change time among earlier arrivals of the record; null times never count.
+
+    Rows are shuffled once, by record; records too large for one task are spread over many.
     """
-    # One ordered scan per record over (snapshot, batch, line): the snapshot collapses to
-    # its record's latest time, and null times are left out since they never count.
-    rows = (
-        changes.where(F.col(TS).isNotNull())
-        .dropDuplicates([TABLE, KEY, BATCH, LINE])
-        .select(TABLE, KEY, F.lit(1).alias("_src"), BATCH, LINE, TS)
-    )
-    snap = (
-        snapshot.groupBy(TABLE, KEY)
-        .agg(F.max(TS).alias(TS))
-        .where(F.col(TS).isNotNull())
-        .select(
-            TABLE,
-            KEY,
-            F.lit(0).alias("_src"),
-            F.lit("").alias(BATCH),
-            F.lit(0).cast(rows.schema[LINE].dataType).alias(LINE),
-            TS,
-        )
-    )
-    scanned = prior_max(snap.unionByName(rows), [TABLE, KEY], ["_src", BATCH, LINE], TS, "newer_ts")
-    return (
-        scanned.where((F.col("_src") == 1) & (F.col(TS) < F.col("newer_ts")))
-        .select(TABLE, KEY, BATCH, LINE, TS, "newer_ts")
+    exported = snapshot.select(
+        TABLE, KEY, F.lit(0).alias("_src"), F.lit("").alias(BATCH), F.lit(0).cast(changes.schema[LINE].dataType).alias(LINE), TS
     )
+    arrivals = exported.unionByName(changes.select(TABLE, KEY, F.lit(1).alias("_src"), BATCH, LINE, TS))
+    large = large_groups(arrivals, [TABLE, KEY])
+    if large is None:
+        return _late(arrivals, spread=False)
+    return _late(arrivals.where(~large), spread=False).union(_late(arrivals.where(large), spread=True))
+
+
+def _late(arrivals: DataFrame, spread: bool) -> DataFrame:
+    scanned = prior_max(arrivals, [TABLE, KEY], ["_src", BATCH, LINE, TS], TS, "newer_ts", spread=spread)
+    # A line that landed again is no newer than itself, so its copies can go last, when few rows
+    # are left. A scan of whole groups leaves them side by side, so they need no other sort.
+    copies = Window.partitionBy(TABLE, KEY, "_src", BATCH, LINE).orderBy(TS)
+    late = scanned.where((F.col("_src") == 1) & (F.col(TS) < F.col("newer_ts"))).withColumn("_copy", F.row_number().over(copies))
+    return late.where("_copy = 1").select(TABLE, KEY, BATCH, LINE, TS, "newer_ts")
 
 
 def stale_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ def prior_max(
     spread: bool = True,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same group strictly earlier
-    in ``order`` (nulls skipped; null when there is none). ``order`` must be unique
-    within a group."""
+    in ``order`` (nulls skipped; null when there is none). Of rows that are equal in
+    ``order``, any may count as the earlier one."""
     if not spread:
         whole = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.max(value).over(whole))

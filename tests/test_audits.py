@@ -1,10 +1,12 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from termlake.operators import audit
 from termlake.operators import merge as mg
+from termlake.operators import ordered
 from termlake.plans import jobs
 from termlake.sources.landing import Landing
 
@@ -79,3 +81,29 @@ def test_batch_audit_spreads_distinct_values_by_their_number(spark, monkeypatch)
     got = {r["batch"]: tuple(r[c] for c in counts) for r in found.collect()}
     late = sum(r[4] < dt.datetime(2024, 1, 2) for r in rows if r[2] == names[1])
     assert got == {names[0]: (200, 25, 6, 40, 0, 0), names[1]: (200, 25, 6, 40, 0, late)}
+
+
+def test_late_changes_shuffle_rows_once_unless_a_record_is_large(spark, monkeypatch):
+    rng = random.Random(3)
+    changes = [("t", 1 if n % 2 else rng.choice([None, *range(2, 30)]), f"b{n % 5}", n, rng.choice([None, *range(99)])) for n in range(400)]
+    exported = [("t", key, rng.choice([None, *range(99)])) for key in [None, *range(25)] * 2]
+    expected = set()
+    for table, key, batch, line, at in changes:
+        earlier = [a for _, k, a in exported if k == key] + [a for _, k, b, n, a in changes if k == key and (b, n) < (batch, line)]
+        newer = max((a for a in earlier if a is not None), default=-1)
+        if at is not None and at < newer:
+            expected.add((table, key, batch, line, at, newer))
+
+    def found(events):
+        rows = events.select("table_name", "key_id", "batch", "line", F.unix_seconds("meta_ts"), F.unix_seconds("newer_ts")).collect()
+        assert len(rows) == len(expected)
+        return {tuple(r) for r in rows}
+
+    landed = spark.createDataFrame(changes + changes[:90], "table_name string, key_id long, batch string, line long, at long")
+    snapshot = spark.createDataFrame(exported, "table_name string, key_id long, at long")
+    events = [d.withColumn("meta_ts", F.timestamp_seconds("at")) for d in (landed, snapshot)]
+    once = audit.late_changes(*events)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found(once) == expected
+    monkeypatch.setattr(ordered, "SMALL_GROUP", 50)
+    assert found(audit.late_changes(*events)) == expected
